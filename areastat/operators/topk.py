@@ -235,3 +235,23 @@ def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: s
     cands = queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(
         lambda a, b: _local_topk(k)(a[["id", "v"]], b[["cid", "cv"]]), RESULT_SCHEMA)
     return _rank(cands, k)
+
+
+def cross_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
+    """For each query vector ``(id, v)``, the k most similar candidates ``(cid, cv)`` by cosine.
+
+    Zero and NULL vectors take no part. Both sides are cut into blocks and every
+    query block is scored against every candidate block in a co-grouped step;
+    each group returns at most k rows per query.
+    """
+    q = queries.where(F.col("v").isNotNull() & (l2_norm(F.col("v")) > 0))
+    c = candidates.where(F.col("cv").isNotNull() & (l2_norm(F.col("cv")) > 0))
+    nq, nc = q.count(), c.count()
+    qb = max(1, math.ceil(nq / block_rows))
+    cb = max(1, math.ceil(nc / block_rows))
+    qx = q.select(F.pmod(F.xxhash64("id"), F.lit(qb)).alias("qb"),
+                  F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long"))).alias("cb"), "id", "v")
+    cx = c.select(F.pmod(F.xxhash64("cid"), F.lit(cb)).alias("cb"),
+                  F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))).alias("qb"), "cid", "cv")
+    cands = qx.groupBy("qb", "cb").cogroup(cx.groupBy("qb", "cb")).applyInPandas(_local_topk(k), RESULT_SCHEMA)
+    return _rank(cands, k)

@@ -262,9 +262,13 @@ def read_geographies_job(spark: SparkSession, data_dir: str, out_dir: str | None
         "level", "geo_id", "state_fips", "wkt", "polygons", "xmin", "ymin", "xmax", "ymax")
 
 
-def unpivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide cleaned tract measures as long rows of (geo_id, variable, value DOUBLE)."""
-    m = read_measures(spark, data_dir, "tract")
-    cols = C.measure_columns(m)
-    cleaned = C.clean_measures(m, cols, integer={}, keep=("geo_id",))
-    return cleaned.unpivot("geo_id", cols, "variable", "value")
+# Reference SQL (DuckDB, tables registered as views under their names).
+ATTACH_GEOMETRY_SQL = """
+SELECT m.geo_id, m.total_pop, l.tract_name, l.tract_geom
+FROM tract_measures m JOIN tract_layer l ON m.geo_id = l.geo_id
+"""
+
+MEASURES_IN_AREAS_SQL = """
+SELECT geo_id, total_pop FROM tract_measures WHERE geo_id IN (SELECT geo_id FROM tract_layer)
+"""
+
