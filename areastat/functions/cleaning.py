@@ -37,8 +37,37 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def clean_value(c: Column, data_type) -> Column:
-    """Cleaned DOUBLE value of one measure column of the given Spark type."""
+_SENTINEL_SQL = ", ".join(str(s) for s in SENTINELS)
+_TRIM_SQL = "regexp_replace({c}, '^\\\\s+|\\\\s+$', '')"
+_NUMBER_SQL = "'" + PLAIN_NUMBER.replace("\\", "\\\\") + "'"
+
+
+def number_sql(name: str, data_type) -> str:
+    """SQL for the parsed DOUBLE of a column before sentinels are removed (NULL if unparsable)."""
+    c = f"`{name}`"
+    if isinstance(data_type, StringType):
+        t = _TRIM_SQL.format(c=c)
+        return f"CASE WHEN {t} RLIKE {_NUMBER_SQL} THEN try_cast({t} AS DOUBLE) END"
+    if isinstance(data_type, NumericType):
+        return f"CAST({c} AS DOUBLE)"
+    return "CAST(NULL AS DOUBLE)"
+
+
+def clean_sql(name: str, data_type) -> str:
+    """SQL text of the cleaned DOUBLE value of a column (NULL for missing values)."""
+    n = number_sql(name, data_type)
+    return f"CASE WHEN NOT isnan({n}) AND {n} NOT IN ({_SENTINEL_SQL}) THEN {n} END"
+
+
+def clean_value(c: Column, data_type, name: str | None = None) -> Column:
+    """Cleaned DOUBLE value of one measure column of the given Spark type.
+
+    With the column's ``name`` the expression is one SQL string (a single call
+    to build, and Spark evaluates the repeated parse once); otherwise it is
+    composed from Column functions on ``c``.
+    """
+    if name is not None:
+        return F.expr(clean_sql(name, data_type))
     if isinstance(data_type, StringType):
         t = _trimmed(c)
         num = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
@@ -66,8 +95,9 @@ def infer_integer_columns(df: DataFrame, columns: Iterable[str]) -> dict[str, bo
         return {c: False for c in columns}
     aggs = []
     for c in cands:
-        v = clean_value(F.col(c), types[c])
-        aggs.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), v == F.floor(v))), F.lit(True)).alias(c))
+        v = clean_sql(c, types[c])
+        aggs.append(F.expr(f"coalesce(bool_and(CASE WHEN ({v}) IS NOT NULL THEN ({v}) = floor({v}) END), true)")
+                    .alias(c))
     row = df.agg(*aggs).first()
     return {c: bool(row[c]) if c in cands else False for c in columns}
 
@@ -76,8 +106,8 @@ def cleaned_columns(df: DataFrame, columns: Iterable[str], integer: Mapping[str,
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for c in columns:
-        v = clean_value(F.col(c), types[c])
-        out.append((v.cast("bigint") if integer.get(c) else v).alias(c))
+        v = clean_sql(c, types[c])
+        out.append(F.expr(f"CAST(({v}) AS BIGINT)" if integer.get(c) else v).alias(c))
     return out
 
 
@@ -101,62 +131,45 @@ def clean_measures(
     return df.select(*keep_cols, *cleaned_columns(df, columns, integer))
 
 
+def cell_causes_sql(name: str, data_type) -> str:
+    """SQL struct of 0/1 flags per cell: stored_null, nan, sentinel, unparsable, valid, fractional."""
+    c = f"`{name}`"
+    n = number_sql(name, data_type)
+    parsed = f"({n}) IS NOT NULL" if not isinstance(data_type, NumericType) else f"{c} IS NOT NULL"
+    ok = f"{c} IS NOT NULL AND {parsed}"
+    flags = {
+        "stored_null": f"{c} IS NULL",
+        "nan": f"{ok} AND isnan({n})",
+        "sentinel": f"{ok} AND NOT isnan({n}) AND {n} IN ({_SENTINEL_SQL})",
+        "unparsable": f"{c} IS NOT NULL AND NOT ({parsed})",
+        "valid": f"{ok} AND NOT isnan({n}) AND {n} NOT IN ({_SENTINEL_SQL})",
+        "fractional": f"{ok} AND NOT isnan({n}) AND {n} NOT IN ({_SENTINEL_SQL}) AND {n} != floor({n})",
+    }
+    return "named_struct(" + ", ".join(f"'{k}', CAST(coalesce({v}, false) AS BIGINT)" for k, v in flags.items()) + ")"
+
+
+QUALITY_COUNTS = ("stored_null", "nan", "sentinel", "unparsable", "valid", "fractional")
+
+
 def measure_quality(df: DataFrame, level: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Count missing values by cause per measure column, and the inferred type.
 
-    One aggregate pass over the table; the result has one row per column.
+    Each row is turned into one small struct of cause flags per column
+    (long form) and summed per column: one pass, a partial aggregate per
+    partition, and a result of one row per column.
     """
     columns = list(columns) if columns is not None else measure_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        col, dt = F.col(c), types[c]
-        if isinstance(dt, StringType):
-            t = _trimmed(col)
-            num = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-            nan = F.lit(False)
-            parsed_ok = num.isNotNull()
-        else:
-            num = col.cast("double")
-            nan = F.isnan(num)
-            parsed_ok = F.lit(True)
-        sentinel = num.isin(*SENTINELS)
-        stored_null = col.isNull()
-        unparsable = col.isNotNull() & ~parsed_ok
-        valid = col.isNotNull() & parsed_ok & ~F.coalesce(nan, F.lit(False)) & ~F.coalesce(sentinel, F.lit(False))
-        if isinstance(dt, StringType):
-            # text 'NaN' parses as a number but counts as NaN
-            nan = col.isNotNull() & parsed_ok & F.isnan(num)
-            valid = valid & ~nan
-        aggs += [
-            F.count_if(stored_null).alias(f"n{i}"),
-            F.count_if(col.isNotNull() & F.coalesce(nan, F.lit(False))).alias(f"a{i}"),
-            F.count_if(col.isNotNull() & F.coalesce(sentinel, F.lit(False)) & ~F.coalesce(nan, F.lit(False))).alias(f"s{i}"),
-            F.count_if(unparsable).alias(f"u{i}"),
-            F.count_if(valid).alias(f"v{i}"),
-            F.count_if(valid & (num != F.floor(num))).alias(f"f{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("stored_null"),
-            F.col(f"a{i}").alias("nan"),
-            F.col(f"s{i}").alias("sentinel"),
-            F.col(f"u{i}").alias("unparsable"),
-            F.col(f"v{i}").alias("valid"),
-            F.col(f"f{i}").alias("fractional"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    long = wide.select("rows", F.explode(F.array(*entries)).alias("e")).select("rows", "e.*")
+    cells = F.expr("array(" + ", ".join(
+        f"named_struct('column_name', '{c}', 'f', {cell_causes_sql(c, types[c])})" for c in columns) + ")")
+    long = df.select(F.inline(cells))
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(f"f.{k}").alias(k) for k in QUALITY_COUNTS])
     count_names = [c for c in columns if is_count_name(c)]
-    inferred = F.when(F.col("column_name").isin(*count_names) & (F.col("fractional") == 0), "BIGINT").otherwise("DOUBLE") \
-        if count_names else F.lit("DOUBLE")
-    return long.select(
-        F.lit(level).alias("level"),
-        "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("stored_null", "nan", "sentinel", "unparsable", "valid", "fractional")],
+    inferred = (F.when(F.col("column_name").isin(*count_names) & (F.col("fractional") == 0), "BIGINT")
+                .otherwise("DOUBLE")) if count_names else F.lit("DOUBLE")
+    return agg.select(
+        F.lit(level).alias("level"), "column_name", F.col("rows").cast("bigint").alias("rows"),
+        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in QUALITY_COUNTS],
         inferred.alias("inferred_type"),
     )

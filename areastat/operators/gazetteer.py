@@ -228,9 +228,16 @@ def question_state_entries() -> list[tuple[str, str, int]]:
     return out
 
 
+def sql_string(s: str) -> str:
+    """A SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_map_literal(entries: list[tuple[str, str, int]]):
-    """Column map alias -> struct(state, priority) for picking among matches."""
-    kv = []
-    for alias, state, prio in entries:
-        kv += [F.lit(alias), F.struct(F.lit(state).alias("state"), F.lit(prio).alias("priority"))]
-    return F.create_map(*kv)
+    """Column map alias -> struct(state, priority) for picking among matches.
+
+    Built as one SQL expression, so the whole literal costs a single call.
+    """
+    kv = ", ".join(f"{sql_string(a)}, named_struct('state', {sql_string(st)}, 'priority', {p})"
+                   for a, st, p in entries)
+    return F.expr(f"map({kv})")

@@ -209,8 +209,7 @@ def _cleaned_long_source(spark: SparkSession, data_dir: str, level: str) -> Data
     m = read_measures(spark, data_dir, level)
     types = {f.name: f.dataType for f in m.schema.fields}
     names = [c for c in m.columns if c != "geo_id"]
-    vals = F.map_from_arrays(F.array(*[F.lit(c) for c in names]),
-                             F.array(*[C.clean_value(F.col(c), types[c]) for c in names]))
+    vals = F.expr("map(" + ", ".join(f"'{c}', {C.clean_sql(c, types[c])}" for c in names) + ")")
     return m.select("geo_id", vals.alias("_vals"))
 
 
