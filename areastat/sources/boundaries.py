@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
+from ..functions.jsontext import strict_json
 from .tables import spread
 
 BOUNDARY_ERRORS = ("empty", "invalid_json", "no_features", "no_geometry", "unsupported_type")
@@ -34,7 +35,7 @@ def parse_documents(df: DataFrame, doc_col: str = "geojson") -> DataFrame:
     plus ``_doc`` (the stripped text) and ``_v`` (the variant) for later steps.
     """
     doc = _stripped(F.col(doc_col))
-    d = spread(df).withColumn("_doc", doc).withColumn("_v", F.expr("try_parse_json(_doc)"))
+    d = spread(df).withColumn("_doc", doc).withColumn("_v", strict_json(F.col("_doc")))
     v = F.col("_v")
     top = _vget(v, "$.type", "string")
     feats = _vget(v, "$.features", "array<variant>")
@@ -138,7 +139,7 @@ def property_text(boundary_files: DataFrame) -> DataFrame:
     """
     d = boundary_files.select(
         "boundary_id", "path", _stripped(F.col("geojson")).alias("_doc")
-    ).withColumn("_ok", F.expr("try_parse_json(_doc) IS NOT NULL"))
+    ).withColumn("_ok", strict_json(F.col("_doc")).isNotNull())
     parsed = F.from_json(F.col("_doc"), _PROPS_SCHEMA)
     render = _RENDER.format(v="e.value")
     per_map = f"filter(transform(map_entries(m), e -> {render}), s -> s IS NOT NULL)"
