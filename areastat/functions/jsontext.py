@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRINGS = r'"(?:[^"\\]|\\.)*"'
+# A JSON string literal, written so that Java's regex engine loops instead of
+# recursing per character (long strings would otherwise overflow the stack).
+_STRINGS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def ends_cleanly(text: Column) -> Column:
