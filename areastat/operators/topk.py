@@ -40,36 +40,42 @@ def usable_vectors(vecs: DataFrame, id_col: str = "vec_id", vec_col: str = "embe
     return d.join(F.broadcast(mode), "_len", "left_semi").select("id", "v")
 
 
-def _local_topk(k: int):
+def _local_topk(k: int, chunk: int = 1024):
+    """Per (query block, candidate block) group: the k best candidates of each query.
+
+    Queries are scored in chunks of ``chunk`` rows, so memory stays at
+    chunk x candidates doubles however large the blocks are.
+    """
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "neighbor_id": [], "score": []})
         # columns by name: (id, v) on the query side, (cid, cv) on the candidate side
-        qid = left["id"].to_numpy(dtype=np.int64)
+        qid_all = left["id"].to_numpy(dtype=np.int64)
         cid = right["cid"].to_numpy(dtype=np.int64)
-        q = np.stack(left["v"].to_numpy()).astype(np.float64)
         c = np.stack(right["cv"].to_numpy()).astype(np.float64)
-        q /= np.linalg.norm(q, axis=1, keepdims=True)
         c /= np.linalg.norm(c, axis=1, keepdims=True)
-        s = q @ c.T
-        s[qid[:, None] == cid[None, :]] = -np.inf
         kk = min(k, len(cid))
         out_q, out_c, out_s = [], [], []
-        for i in range(len(qid)):
-            row = s[i]
-            if kk < len(cid):
-                part = np.argpartition(-row, kk - 1)[:kk]
-                # widen to every candidate tied with the k-th score, then order exactly
-                kth = row[part].min()
-                part = np.nonzero(row >= kth)[0]
-            else:
-                part = np.arange(len(cid))
-            part = part[np.isfinite(row[part])]
-            order = np.lexsort((cid[part], -row[part]))[:kk]
-            sel = part[order]
-            out_q.append(np.full(len(sel), qid[i]))
-            out_c.append(cid[sel])
-            out_s.append(row[sel])
+        qv = left["v"].to_numpy()
+        for start in range(0, len(qid_all), chunk):
+            qid = qid_all[start:start + chunk]
+            q = np.stack(qv[start:start + chunk]).astype(np.float64)
+            q /= np.linalg.norm(q, axis=1, keepdims=True)
+            s = q @ c.T
+            s[qid[:, None] == cid[None, :]] = -np.inf
+            for i in range(len(qid)):
+                row = s[i]
+                if kk < len(cid):
+                    part = np.argpartition(-row, kk - 1)[:kk]
+                    # widen to every candidate tied with the k-th score, then order exactly
+                    part = np.nonzero(row >= row[part].min())[0]
+                else:
+                    part = np.arange(len(cid))
+                part = part[np.isfinite(row[part])]
+                sel = part[np.lexsort((cid[part], -row[part]))[:kk]]
+                out_q.append(np.full(len(sel), qid[i]))
+                out_c.append(cid[sel])
+                out_s.append(row[sel])
         return pd.DataFrame({
             "query_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_c), "score": np.concatenate(out_s)})
     return run
@@ -82,7 +88,7 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 
 
 def exact_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
-                block_rows: int = 2048) -> DataFrame:
+                block_rows: int = 16384) -> DataFrame:
     """For each usable vector, its k most cosine-similar other vectors (ties: smaller id)."""
     v = usable_vectors(vecs, id_col, vec_col)
     n = v.count()
@@ -199,7 +205,7 @@ def _calibrate(home: DataFrame, ranked: DataFrame, k: int, clusters: int, target
 
 def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
                  target_recall: float = 0.95, sample_queries: int = 200, max_clusters: int = 1024,
-                 iterations: int = 5, seed: int = 7, block_rows: int = 2048) -> DataFrame:
+                 iterations: int = 5, seed: int = 7, block_rows: int = 16384) -> DataFrame:
     """Approximate k nearest neighbours (same columns and ties as :func:`exact_top_k`).
 
     Vectors are clustered into about sqrt(n) clusters (at most ``max_clusters``);
@@ -237,7 +243,7 @@ def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: s
     return _rank(cands, k)
 
 
-def cross_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
+def cross_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 16384) -> DataFrame:
     """For each query vector ``(id, v)``, the k most similar candidates ``(cid, cv)`` by cosine.
 
     Zero and NULL vectors take no part. Both sides are cut into blocks and every

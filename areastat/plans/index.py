@@ -137,7 +137,7 @@ def embed_text(spark: SparkSession, data_dir: str,
 
 def search_variables_for_questions(spark: SparkSession, data_dir: str, k: int = 5,
                                    encoder_factory: Callable[[], object] = HashingEncoder,
-                                   block_rows: int = 2048) -> DataFrame:
+                                   block_rows: int = 16384) -> DataFrame:
     """For each question, the k variable-index entries most similar to its text.
 
     Questions and index entries are cut into blocks and scored block against
@@ -146,7 +146,9 @@ def search_variables_for_questions(spark: SparkSession, data_dir: str, k: int =
     """
     info = read_table(spark, data_dir, "info_columns")
     index = build_index(info, encoder_factory).where(F.col("type") == "column")
-    qs = read_table(spark, data_dir, "questions").select("question_id", "query").dropDuplicates(["question_id"])
+    from .questions import first_deliveries
+
+    qs = first_deliveries(read_table(spark, data_dir, "questions")).select("question_id", "query")
     qv = qs.where(F.col("query").isNotNull()).select(
         F.col("question_id").alias("id"), embed_column(F.col("query"), encoder_factory).alias("v"))
     cands = index.select(F.xxhash64("entry_id").alias("cid"), F.col("embedding").alias("cv"), "entry_id")
