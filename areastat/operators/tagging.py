@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions.jsontext import strict_json
+from ..sources.tables import spread
 from . import gazetteer as gz
 
 _WORD_BEFORE = r"(?<![\p{L}\p{N}])"
@@ -102,7 +103,7 @@ def detect_boundary_state(boundary_files: DataFrame) -> DataFrame:
     """
     from ..sources.boundaries import _PROPS_SCHEMA, _RENDER, _stripped
 
-    d = boundary_files.select("boundary_id", "path", _stripped(F.col("geojson")).alias("_doc"))
+    d = spread(boundary_files).select("boundary_id", "path", _stripped(F.col("geojson")).alias("_doc"))
     d = d.withColumn("_ok", strict_json(F.col("_doc")).isNotNull())
     parsed = F.from_json(F.col("_doc"), _PROPS_SCHEMA)
     d = d.withColumn("_s", F.when(F.col("_ok"), parsed))

@@ -282,13 +282,16 @@ def answer_long(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFram
     m = _all_measures(spark, data_dir)
     cols = ["question_id", "table_name", "variables"]
 
-    # 1) boundary questions
+    # 1) boundary questions: each used boundary meets only the layers of the
+    #    levels its questions ask for (the level joins together with the grid cell)
     qb = plan.where(F.col("boundary_id").isNotNull()).select(*cols, "level", "boundary_id")
-    used = qb.select("boundary_id").distinct()
+    used = qb.select("boundary_id", "level").distinct()
     boundaries = B.read_boundaries(read_table(spark, data_dir, "boundary_files")).select(
-        "boundary_id", "polygons", "xmin", "ymin", "xmax", "ymax").join(used, "boundary_id", "left_semi")
-    pairs = intersecting_pairs(boundaries, _all_layer_shapes(spark, data_dir), "boundary_id", "_key",
-                               "polygons", "wkt", right_keep=["level", "geo_id"])
+        "boundary_id", "polygons", "xmin", "ymin", "xmax", "ymax").join(used, "boundary_id")
+    boundaries = boundaries.withColumn("_bkey", F.concat_ws("|", "level", "boundary_id"))
+    pairs = intersecting_pairs(boundaries, _all_layer_shapes(spark, data_dir), "_bkey", "_key",
+                               "polygons", "wkt", left_keep=["boundary_id"], right_keep=["level", "geo_id"],
+                               match_on="level")
     pairs = pairs.select("boundary_id", "level", "geo_id").distinct()
     by_boundary = m.join(pairs.join(qb, ["boundary_id", "level"]).drop("boundary_id"), ["level", "geo_id"])
 

@@ -137,7 +137,7 @@ def property_text(boundary_files: DataFrame) -> DataFrame:
     variant object, which would sort keys). ``raw_text`` keeps the case;
     ``text`` is lower-cased. Documents that are not valid JSON give NULL.
     """
-    d = boundary_files.select(
+    d = spread(boundary_files).select(
         "boundary_id", "path", _stripped(F.col("geojson")).alias("_doc")
     ).withColumn("_ok", strict_json(F.col("_doc")).isNotNull())
     parsed = F.from_json(F.col("_doc"), _PROPS_SCHEMA)
