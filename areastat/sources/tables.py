@@ -48,8 +48,10 @@ def spread(df: DataFrame) -> DataFrame:
     shapes or documents in those tasks would leave most cores idle. When the
     scan yields fewer partitions than the default parallelism, rows are
     redistributed round-robin; on large inputs the scan is already wide and
-    this is a no-op.
+    this is a no-op. Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     n = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < n:
         return df.repartition(n)
