@@ -24,6 +24,7 @@ from ..operators import gazetteer as gz
 from ..operators import tagging
 from ..operators.spatial import intersecting_pairs
 from ..sources import boundaries as B
+from ..sources import storage
 from ..sources.geographies import layer_shapes
 from ..sources.tables import LAYERS, MEASURE_TABLES, read_layer, read_measures, read_table
 from .catalog import describe_columns
@@ -352,8 +353,12 @@ def recorded_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_recorded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every question end to end from its recorded model replies, as long measure rows."""
-    return answer_long(spark, data_dir, recorded_plan(spark, data_dir))
+    """Answer every question end to end from its recorded model replies, as long measure rows.
+
+    The per-question plan (one row per question) is read by three branches of
+    the answer, so it is checkpointed once instead of being recomputed.
+    """
+    return answer_long(spark, data_dir, storage.checkpointed(recorded_plan(spark, data_dir)))
 
 
 def attach_shapes(spark: SparkSession, data_dir: str, answers: DataFrame) -> DataFrame:
@@ -497,7 +502,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         "question_id", level_of_table(F.col("table_name")).alias("level"), "table_name", "variables",
         F.when(F.col("_readable"), F.col("boundary_id")).alias("boundary_id"),
         F.coalesce(F.try_element_at("state", F.lit(1)), F.col("_bs")).alias("state"))
-    return attach_shapes(spark, data_dir, answer_long(spark, data_dir, plan))
+    return attach_shapes(spark, data_dir, answer_long(spark, data_dir, storage.checkpointed(plan)))
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several branches of a job read, so
+    they are computed once; a lost executor reads the checkpoint instead of
+    recomputing. The folder is the session's ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
