@@ -18,7 +18,7 @@ from ..operators import filters
 from ..operators.spatial import DEFAULT_CELL_SIZE, intersecting_pairs
 from ..sources import storage
 from ..sources.boundaries import read_boundaries
-from ..sources.geographies import layer_shapes, read_geographies, write_geographies
+from ..sources.geographies import layer_shapes, layer_source, read_geographies, write_geographies
 from ..sources.tables import LAYERS, MEASURE_TABLES, read_layer, read_measures, read_table
 
 TRACT_TABLE = MEASURE_TABLES["tract"][1]
@@ -41,9 +41,10 @@ def areas_touching(boundaries: DataFrame, layer: DataFrame, level: str,
     """(boundary_id, geo_id[, wkt]) for every layer row whose shape intersects a boundary.
 
     ``boundaries`` has boundary_id, polygons and bounding box; ``layer`` is a raw
-    layer table of ``level``. Layer rows that are copies each give a row.
+    layer table of ``level``, or shapes that already carry ``wkt`` and their box
+    (see :func:`layer_source`). Layer rows that are copies each give a row.
     """
-    shapes = layer_shapes(layer, level)
+    shapes = layer if "xmin" in layer.columns else layer_shapes(layer, level)
     return intersecting_pairs(
         boundaries, shapes, "boundary_id", "geo_id", "polygons", "wkt",
         right_keep=["wkt"] if keep_wkt else [], cell_size=cell_size,
@@ -66,22 +67,27 @@ def extract_rows(boundaries: DataFrame, layer: DataFrame, measures: DataFrame, l
     return pairs.join(measures, "geo_id").withColumnRenamed("wkt", "geometry_wkt")
 
 
-def boundary_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every boundary, the cleaned black_pop and total_pop and shape of each tract it touches."""
+def boundary_extract(spark: SparkSession, data_dir: str, geographies: str | None = None) -> DataFrame:
+    """For every boundary, the cleaned black_pop and total_pop and shape of each tract it touches.
+
+    ``geographies`` optionally names an ingested geography table (see
+    read_geographies_job) whose stored boxes replace scanning the layer text.
+    """
     rows = extract_rows(
-        boundary_shapes(spark, data_dir), read_layer(spark, data_dir, "tract"),
+        boundary_shapes(spark, data_dir), layer_source(spark, data_dir, "tract", geographies),
         cleaned_tract_measures(spark, data_dir, ["black_pop", "total_pop"]),
     )
     return rows.select("boundary_id", "geo_id", "black_pop", "total_pop", "geometry_wkt")
 
 
-def filter_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_boundary(spark: SparkSession, data_dir: str, geographies: str | None = None) -> DataFrame:
     """For every boundary, the counties whose shape shares a point with it.
 
     County keys are unique in the layer, so each pair appears once without a
     distinct step.
     """
-    pairs = areas_touching(boundary_shapes(spark, data_dir), read_layer(spark, data_dir, "county"), "county")
+    pairs = areas_touching(boundary_shapes(spark, data_dir), layer_source(spark, data_dir, "county", geographies),
+                           "county")
     return pairs.select("boundary_id", "geo_id")
 
 

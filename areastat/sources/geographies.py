@@ -61,3 +61,20 @@ def read_national_layer(spark: SparkSession, path: str, state_fips: str | None =
     if state_fips is not None:
         df = df.where(F.col("state_fips") == state_fips)
     return df
+
+
+def shapes_from_geographies(spark: SparkSession, geographies: str, level: str) -> DataFrame:
+    """Layer shapes of one level from a geography table written by :func:`write_geographies`.
+
+    The level filter prunes to that level's partition, and the bounding boxes
+    are read as stored, so a spatial job does not rescan the shape text.
+    """
+    df = spark.read.parquet(geographies).where(F.col("level") == level)
+    return df.select("geo_id", "state_fips", "wkt", "xmin", "ymin", "xmax", "ymax")
+
+
+def layer_source(spark: SparkSession, data_dir: str, level: str, geographies: str | None = None) -> DataFrame:
+    """Shapes of a level with boxes: from an ingested geography table when given, else the raw layer."""
+    if geographies is not None and level != "state":
+        return shapes_from_geographies(spark, geographies, level)
+    return layer_shapes(read_layer(spark, data_dir, level), level)

@@ -132,3 +132,15 @@ def test_exact_test_agrees_with_jts(spark, sf001):
             assert S.shapes_intersect(bs, _shape(tw_)) == bool(jb.intersects(jt[gid])), (bid, gid)
             checked += 1
     assert checked > 0
+
+
+def test_ingested_geographies_give_the_same_extract(spark, sf001):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/geos"
+    X.read_geographies_job(spark, sf001, out)
+    a = sorted(map(tuple, X.boundary_extract(spark, sf001).collect()), key=repr)
+    b = sorted(map(tuple, X.boundary_extract(spark, sf001, geographies=out).collect()), key=repr)
+    assert a == b and len(a) > 0
+    fa = sorted(map(tuple, X.filter_boundary(spark, sf001).collect()))
+    fb = sorted(map(tuple, X.filter_boundary(spark, sf001, geographies=out).collect()))
+    assert fa == fb
