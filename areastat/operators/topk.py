@@ -105,10 +105,16 @@ def exact_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: st
 # Approximate search
 # ---------------------------------------------------------------------------
 
-def _kmeans(v: DataFrame, clusters: int, iterations: int, seed: int) -> np.ndarray:
-    """Spherical k-means; each step assigns on the executors with the centroids
-    broadcast (clusters x dim floats) and averages with a grouped aggregate."""
+def _kmeans(v: DataFrame, clusters: int, iterations: int, seed: int, n: int,
+            max_train: int = 200_000) -> np.ndarray:
+    """Spherical k-means trained on a sample of at most about ``max_train`` vectors.
+
+    Each step assigns on the executors with the centroids broadcast (clusters x
+    dim floats) and averages with a grouped aggregate.
+    """
     spark = v.sparkSession
+    if n > max_train:
+        v = v.sample(fraction=max_train / n, seed=seed)
     init = v.orderBy(F.xxhash64(F.col("id"), F.lit(seed))).limit(clusters).select("v").collect()
     cent = np.array([r["v"] for r in init], dtype=np.float64)
     cent /= np.linalg.norm(cent, axis=1, keepdims=True)
@@ -216,7 +222,7 @@ def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: s
     v = usable_vectors(vecs, id_col, vec_col)
     n = v.count()
     clusters = max(1, min(max_clusters, int(math.sqrt(max(n, 1)))))
-    cent = _kmeans(v, clusters, iterations, seed)
+    cent = _kmeans(v, clusters, iterations, seed, n)
     spark = v.sparkSession
     bc = spark.sparkContext.broadcast(cent)
     ranked = v.select("id", "v", _nearest(bc, clusters)(F.col("v")).alias("order"))
@@ -234,7 +240,14 @@ def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: s
                           F.pmod(F.xxhash64("id"), mblocks[F.col("c")]).alias("mb"))
     members = members.select("cid", "cv", "c", "mb",
                              F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qsplit - 1).cast("long"))).alias("qb"))
-    queries = ranked.select("id", "v", F.explode(F.slice("order", 1, nprobe)).alias("c"))
+    # every query probes at least nprobe clusters, and more until they hold k
+    # other vectors, so each query returns min(k, others) neighbours
+    size_arr = "array(" + ", ".join(str(sizes.get(c, 0)) for c in range(clusters)) + ")"
+    probes = F.expr(
+        f"greatest({nprobe}, aggregate(order, named_struct('n', 0L, 'p', 0), "
+        f"(acc, c) -> CASE WHEN acc.n >= {k + 1} THEN acc "
+        f"ELSE named_struct('n', acc.n + element_at({size_arr}, c + 1), 'p', acc.p + 1) END).p)")
+    queries = ranked.select("id", "v", F.explode(F.slice("order", F.lit(1), probes)).alias("c"))
     queries = queries.select("id", "v", "c", F.pmod(F.xxhash64("id"), F.lit(qsplit)).alias("qb"),
                              F.explode(F.sequence(F.lit(0).cast("long"), (mblocks[F.col("c")] - 1).cast("long"))).alias("mb"))
     keys = ["c", "mb", "qb"]

@@ -64,6 +64,22 @@ def test_approx_recall(spark, sf01):
     got = {(r["query_id"], r["neighbor_id"]) for r in approx}
     assert len(exact & got) / len(exact) >= 0.9
     assert all(r["query_id"] != r["neighbor_id"] for r in approx)
+    # every participating query returns min(5, others) rows with true cosines in rank order
+    pdf = e.toPandas()
+    vec = {int(i): np.asarray(v, dtype=float) for i, v in zip(pdf["vec_id"], pdf["embedding"])
+           if v is not None and len(v) == 64 and np.linalg.norm(v) > 0}
+    per = {}
+    for r in approx:
+        per.setdefault(r["query_id"], []).append(r)
+    assert set(per) == set(vec)
+    for q, rs in per.items():
+        assert len(rs) == min(5, len(vec) - 1)
+        rs = sorted(rs, key=lambda r: r["rank"])
+        assert [r["rank"] for r in rs] == list(range(1, len(rs) + 1))
+        assert all(a["score"] >= b["score"] for a, b in zip(rs, rs[1:]))
+        for r in rs:
+            a, b = vec[q], vec[r["neighbor_id"]]
+            assert abs(r["score"] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-6
 
 
 def test_normalize_odd_vectors(spark):
