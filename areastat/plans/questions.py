@@ -27,7 +27,6 @@ from ..sources import boundaries as B
 from ..sources import storage
 from ..sources.geographies import layer_shapes
 from ..sources.tables import LAYERS, MEASURE_TABLES, read_layer, read_measures, read_table
-from .catalog import describe_columns
 
 # Measure table by intent level; any other level (or none) means the state table.
 LEVEL_TABLES = {"county": "county_2020_5yr", "zcta": "zcta_2020_5yr", "tract": "censustract_2020_5yr"}
