@@ -211,7 +211,7 @@ def _calibrate(home: DataFrame, ranked: DataFrame, k: int, clusters: int, target
 
 def approx_top_k(vecs: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding",
                  target_recall: float = 0.95, sample_queries: int = 200, max_clusters: int = 1024,
-                 iterations: int = 5, seed: int = 7, block_rows: int = 16384) -> DataFrame:
+                 iterations: int = 3, seed: int = 7, block_rows: int = 16384) -> DataFrame:
     """Approximate k nearest neighbours (same columns and ties as :func:`exact_top_k`).
 
     Vectors are clustered into about sqrt(n) clusters (at most ``max_clusters``);
