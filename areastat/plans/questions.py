@@ -375,8 +375,8 @@ def attach_shapes(spark: SparkSession, data_dir: str, answers: DataFrame) -> Dat
 def question_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question, the status of each step: validation, routing, variables and area count."""
     v = validate_questions(spark, data_dir).select("question_id", "status")
-    plan = recorded_plan(spark, data_dir)
-    rows = answer_recorded_questions(spark, data_dir).groupBy("question_id").agg(
+    plan = storage.checkpointed(recorded_plan(spark, data_dir))
+    rows = answer_long(spark, data_dir, plan).groupBy("question_id").agg(
         F.count(F.lit(1)).alias("answer_rows"))
     j = v.join(plan, "question_id", "left").join(rows, "question_id", "left")
     step = (F.when(F.col("status") != "ok", F.col("status"))
