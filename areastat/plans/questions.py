@@ -52,10 +52,20 @@ def first_deliveries(questions: DataFrame) -> DataFrame:
              F.col("_f.query").alias("query"), F.col("_f.boundary_id").alias("boundary_id"))
 
 
+def micros(df: DataFrame, name: str) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP or TIMESTAMP_NTZ column, with no
+    time-zone conversion (so ordering is exact for wall-clock times too)."""
+    from pyspark.sql.types import TimestampNTZType
+
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+    return F.unix_micros(F.col(name))
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """One reply per (question_id, stage): highest attempt, then latest replied_at,
     then the smallest reply text."""
-    best = F.min(F.struct((-F.col("attempt")).alias("a"), (-F.unix_micros(F.col("replied_at").cast("timestamp"))).alias("t"),
+    best = F.min(F.struct((-F.col("attempt")).alias("a"), (-micros(replies, "replied_at")).alias("t"),
                           F.col("reply").alias("r"), F.col("attempt").alias("attempt"),
                           F.col("replied_at").alias("replied_at")))
     return replies.groupBy("question_id", "stage").agg(best.alias("_b")).select(
