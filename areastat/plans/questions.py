@@ -517,3 +517,54 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded model reply parsed into typed intent and selection fields."""
     return parse_replies(read_table(spark, data_dir, "model_replies")).drop("geo_level_given")
+
+
+# ---------------------------------------------------------------------------
+# A caller's language model in place of recorded replies
+# ---------------------------------------------------------------------------
+
+REPLY_SCHEMA = "question_id long, stage string, attempt int, replied_at timestamp, reply string"
+
+
+def ask_model(questions: DataFrame, model_factory, stage: str, batch_size: int = 16) -> DataFrame:
+    """Replies of a caller's model for each question, as rows shaped like recorded replies.
+
+    ``model_factory()`` is called once per task and must return an object with
+    ``reply(stage, texts) -> list[str]``; it gets at most ``batch_size`` question
+    texts at a time. The replies then go through the same parsing as recorded
+    ones, so a model that answers in prose, fences or broken JSON is handled.
+    ``questions`` has question_id and query.
+    """
+    import datetime
+
+    def run(batches):
+        model = model_factory()
+        for pdf in batches:
+            texts = [t if isinstance(t, str) else "" for t in pdf["query"].tolist()]
+            out = []
+            for start in range(0, len(texts), batch_size):
+                out += list(model.reply(stage, texts[start:start + batch_size]))
+            now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+            yield pd_frame(pdf["question_id"].tolist(), stage, out, now)
+
+    return questions.select("question_id", "query").mapInPandas(run, REPLY_SCHEMA)
+
+
+def pd_frame(ids, stage, replies, when):
+    import pandas as pd
+
+    return pd.DataFrame({"question_id": ids, "stage": stage, "attempt": 1, "replied_at": when,
+                         "reply": replies})
+
+
+def answer_with_model(spark: SparkSession, data_dir: str, model_factory) -> DataFrame:
+    """Answer every question with a caller's model for the intent and selection steps.
+
+    Same flow as :func:`answer_recorded_questions`, with the model asked on the
+    executors instead of reading recorded replies.
+    """
+    q = first_deliveries(read_table(spark, data_dir, "questions"))
+    asked = q.select("question_id", "query")
+    replies = ask_model(asked, model_factory, "intent").unionByName(ask_model(asked, model_factory, "selection"))
+    plan = storage.checkpointed(plan_questions(spark, data_dir, q, parse_replies(replies)))
+    return answer_long(spark, data_dir, plan)

@@ -165,3 +165,21 @@ def test_answers_equal_brute_force(spark, sf001):
         return (t[0], t[1], t[2], t[3], -1e300 if t[4] is None else round(t[4], 6))
 
     assert sorted(map(key, (tuple(r) for r in got))) == sorted(map(key, rows))
+
+
+def test_caller_model_drives_the_answer(spark, sf001):
+    class CannedModel:
+        """A stand-in model with made-up replies: tract level in Texas, asking for total_pop.
+
+        Defined inside the test so that it is shipped to the Python workers by value.
+        """
+
+        def reply(self, stage, texts):
+            if stage == "intent":
+                return ['Sure! {"geo_level": "tract", "state": "texas"}' for _ in texts]
+            return ['```json\n{"selected_variables": ["total_pop: people", "nope"]}\n```' for _ in texts]
+
+    rows = Q.answer_with_model(spark, sf001, CannedModel)
+    got = rows.select("table_name", "variable").distinct().collect()
+    assert {(r[0], r[1]) for r in got} <= {("censustract_2020_5yr", "total_pop")}
+    assert rows.count() > 0
