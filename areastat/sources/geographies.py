@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..operators.spatial import wkt_bbox
+from ..operators.spatial import bbox_of_numbers, wkt_numbers
 from .tables import LAYERS, read_layer, spread
 
 
 def layer_shapes(layer: DataFrame, level: str, key_alias: str = "geo_id", geom_alias: str = "wkt") -> DataFrame:
     """Key, state, WKT and bounding box of a layer; rows with NULL shapes are kept."""
     _, key, state, geom = LAYERS[level]
-    xmin, ymin, xmax, ymax = wkt_bbox(F.col(geom))
-    out = spread(layer).select(
+    # the number array is computed once per row, then read four times
+    nums = spread(layer).select(
         F.col(key).alias(key_alias), F.col(state).alias("state_fips"), F.col(geom).alias(geom_alias),
-        xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"),
+        wkt_numbers(F.col(geom)).alias("_nums"),
     )
+    nums = G.computed_once(nums, nums.columns)
+    xmin, ymin, xmax, ymax = bbox_of_numbers(F.col("_nums"))
+    out = nums.select(key_alias, "state_fips", geom_alias,
+                      xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"))
     return G.computed_once(out, out.columns)
 
 
