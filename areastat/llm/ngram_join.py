@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from areastat.llm.components import components
 from areastat.llm.storage import saved
-from areastat.llm.words import Words, mix, word_slices
+from areastat.llm.words import Words, distinct, mix, word_slices
 from areastat.sources.tables import read_table
 
 SMALL = 32
@@ -113,7 +113,7 @@ def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
         bounds = part.word_bounds()
         for i in range(part.texts):
             if ends[i + 1] > ends[i]:
-                yield part.first + i, np.unique(grams[ends[i]:ends[i + 1]])
+                yield part.first + i, distinct(grams[ends[i]:ends[i + 1]])
             elif bounds[i + 1] > bounds[i]:
                 yield part.first + i, _whole(part, bounds[i], bounds[i + 1])
 
