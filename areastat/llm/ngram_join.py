@@ -5,10 +5,12 @@ limit. Similar sets differ in a limited number ``k`` of n-grams. The hash domain
 the n-grams is cut into more than ``k`` partitions, so similar sets agree on whole
 partitions, and each partition's content is a signature. Sizes fall into bands of
 ratio 1 / similarity, and a set signs for its own band and the next, so each similar
-pair meets in one band. No link is lost:
+pair meets in one band:
 
-* Similar sets agree on many partitions, so each set may leave out its most
-  frequent signatures (those of a passage that many texts quote) and still share one.
+* Similar sets agree on at least half of their partitions. Large sets have more than it takes,
+  so those signatures do that fall into a fixed share of all hashes. Even a pair just at the limit has ``SHARED`` of
+  them in common on average; that none is left has a chance below one in a million.
+* Each set may leave out its most frequent signatures (those of a passage that many texts quote).
 * Groups of up to ``SMALL`` sets compare all pairs. In larger ones each set is compared
   with the group's smallest key, which joins families of copies; then sets that are
   still apart are compared when they share one of their rarest n-grams, as
@@ -34,7 +36,9 @@ from areastat.llm.words import Words, distinct, mix, word_slices
 from areastat.sources.tables import read_table
 
 SMALL = 32
-PARTITIONS_PER_DIFFERENCE = 1.2
+PARTITIONS_PER_DIFFERENCE = 2
+SHARED = 32             # signatures that similar sets have in common, on average
+SPARE = 4               # of these, how many a set may leave out
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +172,9 @@ def _signed(grams: np.ndarray, percent: int) -> Iterator:
     contents = mix(grams)
     for b in (band, band + 1):
         top = ratio ** (b + 1)
-        count = int((int(2 * top * share) + 1) * PARTITIONS_PER_DIFFERENCE) + 2
+        most = int(2 * top * share) + 1
+        count = most * PARTITIONS_PER_DIFFERENCE + 2
+        chance = SHARED / (count - most)
         differences = int((n + min(top, n * ratio)) * share + 1e-9)
         part = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         start = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
@@ -177,8 +183,11 @@ def _signed(grams: np.ndarray, percent: int) -> Iterator:
         if spare < 0:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
             filled, signs = np.r_[filled, empty], np.r_[signs, np.zeros(len(empty), np.uint64)]
+        signs = mix(signs + mix(filled + np.uint64(b << 32)))
+        if chance < 1:
+            spare, signs = SPARE, signs[signs < np.uint64(chance * 2 ** 64)]
         yield max(spare, 0)
-        yield mix(signs + mix(filled + np.uint64(b << 32))).view(np.int64)
+        yield signs.view(np.int64)
 
 
 def _sketch(grams: np.ndarray) -> bytes:
