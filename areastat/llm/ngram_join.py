@@ -11,10 +11,9 @@ pair meets in one band:
   so those signatures do that fall into a fixed share of all hashes. Even a pair just at the limit has ``SHARED`` of
   them in common on average; that none is left has a chance below one in a million.
 * Each set may leave out its most frequent signatures (those of a passage that many texts quote).
-* Groups of up to ``SMALL`` sets compare all pairs. In larger ones each set is compared
-  with the group's smallest key, which joins families of copies; then sets that are
-  still apart are compared when they share one of their rarest n-grams, as
-  similar sets must.
+* Each set is first compared with the smallest one of its group, which joins families of copies. Then
+  sets that are still apart are compared: all pairs in groups of up to ``SMALL`` sets, and in
+  larger ones those that share one of their rarest n-grams, as similar sets must.
 
 Bit sketches, whose distance never exceeds that of the sets, discard most pairs; the
 rest are compared exactly. Equal texts count once throughout.
@@ -79,19 +78,17 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, words: int
     sets = signed.where("set IS NOT NULL AND key IS NOT NULL").groupBy("set").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     members = _members(signed)
-    hot = saved(members.where(F.col("size") > SMALL).select("set").distinct(), "shared")
-    pairs = saved(_sketched(_group_pairs(members, percent), sets, percent), "pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(hot).distinct()
-    keys = needed.join(sets, "set").select("key").distinct()
-    content = saved(documents.join(keys, "key").mapInArrow(
+    pairs = saved(_sketched(_stars(members), sets, percent), "pairs")
+    shared = members.select("set").distinct()
+    content = saved(documents.join(shared.join(sets, "set").select("key").distinct(), "key").mapInArrow(
         lambda batches: _contents(batches, words), "set long, shingles array<long>")
         .dropDuplicates(["set"]), "contents")
 
     links = saved(_similar(pairs, content, percent), "links")
-    groups = saved(components(links), "groups")
-    apart = _sketched(_rare_pairs(content.join(hot, "set"), groups, percent), sets, percent)
-    links = links.union(_similar(apart, content, percent))
+    groups = saved(components(links), "groups").withColumnRenamed("node", "set")
+    hot = members.where(F.col("size") > SMALL).select("set").distinct()
+    apart = _group_pairs(members, groups, percent).union(_rare_pairs(content.join(hot, "set"), groups, percent))
+    links = links.union(_similar(saved(_sketched(apart.distinct(), sets, percent), "apart"), content, percent))
     joined = components(links).withColumnRenamed("node", "set").join(sets.select("set", "key"), "set")
     least = joined.groupBy("root").agg(F.min("key").alias("least"))
     roots = (sets.select("set", "key").join(joined.join(least, "root").select("set", "least"), "set", "left")
@@ -223,21 +220,26 @@ def _members(signed: DataFrame) -> DataFrame:
                  .where("size > 1"), "signatures")
 
 
-def _group_pairs(members: DataFrame, percent: int) -> DataFrame:
-    small = members.where(F.col("size") <= SMALL).select("sign", "set", "n")
-    other = small.select("sign", F.col("set").alias("b"), F.col("n").alias("m"))
-    pairs = (small.withColumnRenamed("set", "a").join(other, "sign")
-             .where(f"a < b AND {percent} * greatest(n, m) <= 100 * least(n, m)").select("a", "b"))
-    stars = members.where((F.col("size") > SMALL) & (F.col("set") != F.col("least"))).select(
-        F.col("least").alias("a"), F.col("set").alias("b"))
-    return pairs.union(stars).distinct()
+def _stars(members: DataFrame) -> DataFrame:
+    """Each set with the smallest one of its groups."""
+    return members.where("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
+
+
+def _group_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a signature of a small group and are still apart."""
+    small = (members.where(F.col("size") <= SMALL).join(groups, "set", "left")
+             .select("sign", F.col("set").alias("a"), "n", F.coalesce("root", "set").alias("r")))
+    other = small.select("sign", F.col("a").alias("b"), F.col("n").alias("m"), F.col("r").alias("root"))
+    return small.join(other, "sign").where(
+        f"a < b AND r <> root AND {percent} * greatest(n, m) <= 100 * least(n, m)").select("a", "b")
 
 
 def _rare_pairs(content: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share one of their rarest n-grams.
 
     Similar sets of sizes a <= b share at least 2p / (1 + p) * a of their members, and p * b,
-    so their rarest common member stands among the first few of either, rarest first.
+    so their rarest common member stands among the first few of either, rarest first, and enough
+    members follow it in both.
     """
     grams = content.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
@@ -247,13 +249,15 @@ def _rare_pairs(content: DataFrame, groups: DataFrame, percent: int) -> DataFram
               .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("set")))
               .withColumn("rank", F.row_number().over(rare) + F.col("alone"))
               .where(f"rank <= n - ceil(n * {percent} / 100) + 1")
-              .join(groups.withColumnRenamed("node", "set"), "set", "left")
+              .join(groups, "set", "left")
               .select("gram", "set", "n", "rank", F.coalesce("root", "set").alias("root")))
     ranked = saved(ranked, "rare")
     a = ranked.where(f"rank <= n - ceil(n * {2 * percent} / {100 + percent}) + 1").select(
-        "gram", F.col("set").alias("a"), "n", F.col("root").alias("r"))
-    b = ranked.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), "root")
-    return (a.join(b, "gram").where(f"r <> root AND n <= m AND {percent} * m <= 100 * n")
+        "gram", F.col("set").alias("a"), "n", F.col("root").alias("r"), F.col("rank").alias("i"))
+    b = ranked.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), "root", F.col("rank").alias("j"))
+    return (a.join(b, "gram").where(
+        f"r <> root AND n <= m AND {percent} * m <= 100 * n "
+        f"AND {100 + percent} * (least(n - i, m - j) + 1) >= {percent} * (n + m)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
