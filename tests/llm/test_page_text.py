@@ -17,8 +17,9 @@ def made_up_pages():
     """Pages of one host with one to four paragraphs, and what a reader would call their text."""
     for i in range(12):
         paragraphs = [f"Paragraph {j} of page {i}, with <b>bold</b>\n  words &amp; more." for j in range(i % 4)]
-        html = PAGE.format(title=f"Title {i}", first=f"The   lead of page {i} &mdash; new", more="".join(f"<p>{p}</p>" for p in paragraphs))
-        text = [f"Title {i}", f"The lead of page {i} — new",
+        html = PAGE.format(title=f"Title {i}", first=f"The   lead of page {i} &mdash; it says what is new today",
+                           more="".join(f"<p>{p}</p>" for p in paragraphs))
+        text = [f"Title {i}", f"The lead of page {i} — it says what is new today",
                 *(f"Paragraph {j} of page {i}, with bold words & more." for j in range(i % 4))]
         yield i, f"https://daily.test/{i}", html, "\n\n".join(text)
 

@@ -15,7 +15,7 @@ def vectors():
         middle = rng.normal(size=32)
         rows += [(middle + rng.normal(size=32) * s).tolist() for s in (0, 0.1, 0.2, 0.3, 0.4)]
     rows += [rng.normal(size=32).tolist() for _ in range(300)]
-    rows += [rows[0]] * 60 + [[2 * x for x in rows[5]]]
+    rows += [rows[-1]] * 60 + [[2 * x for x in rows[5]]]
     rows += [None, [], [0.0] * 32, [1.0, None] * 16, [float("nan")] * 32, [float("inf")] * 32, [1.0, 2.0], [1.0, 2.1]]
     return [(i, v) for i, v in enumerate(rows)]
 
