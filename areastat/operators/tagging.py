@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.jsontext import strict_json
-from ..sources.tables import spread
 from . import gazetteer as gz
 
 _WORD_BEFORE = r"(?<![\p{L}\p{N}])"
@@ -101,23 +99,9 @@ def detect_boundary_state(boundary_files: DataFrame) -> DataFrame:
     so it runs the same on a stream. Documents that are not valid JSON get NULL
     state and method.
     """
-    from ..sources.boundaries import _PROPS_SCHEMA, _RENDER, _stripped
-
-    d = spread(boundary_files).select("boundary_id", "path", _stripped(F.col("geojson")).alias("_doc"))
-    d = d.withColumn("_ok", strict_json(F.col("_doc")).isNotNull())
-    parsed = F.from_json(F.col("_doc"), _PROPS_SCHEMA)
-    d = d.withColumn("_s", F.when(F.col("_ok"), parsed))
-    props_list = (
-        F.when(F.col("_s.type") == "FeatureCollection",
-               F.transform(F.coalesce(F.col("_s.features"), F.array()), lambda f: f["properties"]))
-        .when(F.col("_s.type") == "Feature", F.array(F.col("_s.properties")))
-        .otherwise(F.array().cast("array<map<string,variant>>"))
-    )
-    render = _RENDER.format(v="e.value")
-    per_map = f"filter(transform(map_entries(m), e -> {render}), s -> s IS NOT NULL)"
-    d = d.withColumn("_ms", props_list)
-    raw = F.when(F.col("_ok"), F.array_join(F.expr(f"flatten(transform(_ms, m -> coalesce({per_map}, array())))"), " "))
-    d = d.withColumn("raw_text", raw).withColumn("text", F.lower("raw_text"))
+    from ..sources.boundaries import property_text
+
+    d = property_text(boundary_files).withColumn("_ok", F.col("raw_text").isNotNull())
     entries = gz.alias_entries()
     codes = F.transform(F.regexp_extract_all(F.col("raw_text"), F.lit(_pattern(_upper_codes())), 1), lambda c: F.lower(c))
     sp = F.when(F.col("text").isNotNull(),

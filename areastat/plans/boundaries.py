@@ -27,8 +27,10 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundaries_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable boundary shape as WKT text, with its geometry type."""
-    return _shapes(spark, data_dir).select("boundary_id", "geom_type", G.polygons_to_wkt(F.col("polygons")).alias("wkt"))
+    """Each readable boundary shape as WKT text, with the type that the text names."""
+    kind = F.when(F.size("polygons") == 1, "Polygon").otherwise("MultiPolygon")
+    return _shapes(spark, data_dir).select(
+        "boundary_id", kind.alias("geom_type"), G.polygons_to_wkt(F.col("polygons")).alias("wkt"))
 
 
 def boundary_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

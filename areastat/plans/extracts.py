@@ -18,7 +18,9 @@ from ..operators import filters
 from ..operators.spatial import DEFAULT_CELL_SIZE, intersecting_pairs
 from ..sources import storage
 from ..sources.boundaries import read_boundaries
-from ..sources.geographies import layer_shapes, layer_source, read_geographies, write_geographies
+from ..sources.geographies import (
+    layer_shapes, layer_source, read_geographies, read_national_layer, read_partitioned, write_geographies,
+)
 from ..sources.tables import LAYERS, MEASURE_TABLES, read_layer, read_measures, read_table
 
 TRACT_TABLE = MEASURE_TABLES["tract"][1]
@@ -255,16 +257,16 @@ def national_tracts(spark: SparkSession, data_dir: str, state_fips: str = "06",
     out_dir = out_dir or storage.new_work_dir(spark, "national_tracts")
     layer = read_layer(spark, data_dir, "tract").select(
         "geo_id", F.substring("geo_id", 1, 2).alias("state_fips"), "tract_geom")
-    layer.repartition("state_fips").write.mode("overwrite").partitionBy("state_fips").parquet(out_dir)
-    return (spark.read.parquet(out_dir).where(F.col("state_fips") == state_fips)
-            .select("geo_id", "state_fips", "tract_geom"))
+    (layer.repartitionByRange("state_fips", "geo_id")
+     .write.mode("overwrite").partitionBy("state_fips").parquet(out_dir))
+    return read_national_layer(spark, out_dir, state_fips).select("geo_id", "state_fips", "tract_geom")
 
 
 def read_geographies_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the county, tract and ZCTA layers into one geography table written by level and state."""
     out_dir = out_dir or storage.new_work_dir(spark, "geographies")
     write_geographies(read_geographies(spark, data_dir), out_dir)
-    return spark.read.parquet(out_dir).select(
+    return read_partitioned(spark, out_dir).select(
         "level", "geo_id", "state_fips", "wkt", "polygons", "xmin", "ymin", "xmax", "ymax")
 
 

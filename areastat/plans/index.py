@@ -9,6 +9,7 @@ version.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,14 +59,16 @@ def save_version(spark: SparkSession, df: DataFrame, location: str) -> str:
     return path
 
 
-def default_location(spark: SparkSession) -> str:
-    return f"{storage.shared_dir(spark)}/areastat/variable_index"
+def default_location(spark: SparkSession, data_dir: str) -> str:
+    """Each data folder has an index of its own."""
+    name = hashlib.sha256(storage.qualified(spark, data_dir).encode()).hexdigest()[:16]
+    return f"{storage.shared_dir(spark)}/areastat/variable_index-{name}"
 
 
 def index_store(spark: SparkSession, data_dir: str, location: str | None = None,
                 encoder_factory: Callable[[], object] = HashingEncoder) -> DataFrame:
     """Return the saved index when a complete save exists, else build, save and return it."""
-    location = location or default_location(spark)
+    location = location or default_location(spark, data_dir)
     path = latest_complete(spark, location)
     if path is None:
         path = save_version(spark, build_index(read_table(spark, data_dir, "info_columns"), encoder_factory), location)

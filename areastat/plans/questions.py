@@ -421,6 +421,10 @@ TOPIC_WORDS = [
     ("population", r"\b(population|people|residents|density|pop)\b", "population"),
 ]
 
+# Catalog rules for a question without a topic word.
+GENERAL_TOPIC = "demographics"
+GENERAL_RULES = ["population", "race", "age", "sex"]
+
 AGGREGATION_WORDS = [
     ("percentage", r"\b(percent\w*|share|proportion|rate)\b"),
     ("average", r"\b(average|mean|typical)\b"),
@@ -451,7 +455,7 @@ def label_intent_columns(query: Column) -> dict[str, Column]:
     return {
         "geo_level": level,
         "point_of_interest": F.coalesce(city_name, state),
-        "topics": F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit("demographics"))),
+        "topics": F.when(F.size(topics) > 0, topics).otherwise(F.array(F.lit(GENERAL_TOPIC))),
         "specific_variables": F.array_distinct(measure_words),
         "year_preference": F.coalesce(year, F.lit("latest")),
         "aggregation": aggregation,
@@ -480,9 +484,9 @@ def choose_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = T.rule_flags(F.col("column_name"))
     rule_names = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in flags]), lambda x: x.isNotNull())
     catalog = info.select("table_name", "ordinal_position", "column_name", rule_names.alias("_rules"))
-    topic_rule = {t: r for t, _, r in TOPIC_WORDS}
-    mapped = F.transform("topics", lambda t: F.create_map(*[x for k, v in topic_rule.items()
-                                                             for x in (F.lit(k), F.lit(v))])[t])
+    topic_rules = {t: [r] for t, _, r in TOPIC_WORDS} | {GENERAL_TOPIC: GENERAL_RULES}
+    rules_of = F.create_map(*[x for t, rules in topic_rules.items() for x in (F.lit(t), F.array(*map(F.lit, rules)))])
+    mapped = F.flatten(F.transform("topics", lambda t: rules_of[t]))
     per_table = catalog.groupBy("table_name").agg(
         F.array_sort(F.collect_list(F.struct("ordinal_position", "column_name", "_rules"))).alias("_cols"))
     j = intents.withColumn("_want", F.array_union(mapped, F.when(

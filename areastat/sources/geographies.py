@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import geometry as G
 from ..operators.spatial import bbox_of_numbers, wkt_numbers
@@ -54,14 +55,24 @@ def read_geographies(spark: SparkSession, data_dir: str, levels=("county", "trac
 
 
 def write_geographies(geos: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the unified geography table partitioned by level and state_fips."""
-    (geos.repartition("level", "state_fips")
+    """Write the unified geography table partitioned by level and state_fips.
+
+    Rows are dealt by ranges of state and key, so a large state is written by several tasks.
+    """
+    (geos.repartitionByRange("level", "state_fips", "geo_id")
      .write.mode(mode).partitionBy("level", "state_fips").parquet(path))
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table partitioned by ``state_fips``, which stays text: '06' is not the number 6."""
+    found = spark.read.parquet(path).schema
+    text = StructType([StructField(f.name, StringType()) if f.name == "state_fips" else f for f in found])
+    return spark.read.schema(text).parquet(path)
+
+
 def read_national_layer(spark: SparkSession, path: str, state_fips: str | None = None) -> DataFrame:
     """Read a state-partitioned layer; a state filter prunes to that state's files."""
-    df = spark.read.parquet(path)
+    df = read_partitioned(spark, path)
     if state_fips is not None:
         df = df.where(F.col("state_fips") == state_fips)
     return df
@@ -73,7 +84,7 @@ def shapes_from_geographies(spark: SparkSession, geographies: str, level: str) -
     The level filter prunes to that level's partition, and the bounding boxes
     are read as stored, so a spatial job does not rescan the shape text.
     """
-    df = spark.read.parquet(geographies).where(F.col("level") == level)
+    df = read_partitioned(spark, geographies).where(F.col("level") == level)
     return df.select("geo_id", "state_fips", "wkt", "xmin", "ymin", "xmax", "ymax")
 
 

@@ -73,13 +73,37 @@ def test_result_does_not_depend_on_cell_size(spark, sf001, cell):
     assert sorted(map(tuple, base)) == sorted(map(tuple, other))
 
 
-def test_boundary_extract_multiplies_repeats(spark, sf01):
-    rows = X.boundary_extract(spark, sf01)
+def _boxes(spark, rows, key):
+    """Squares ``(key, x, y, side)`` as WKT with their boxes."""
+    square = "POLYGON(({0} {1}, {2} {1}, {2} {3}, {0} {3}, {0} {1}))"
+    return spark.createDataFrame(
+        [(k, square.format(x, y, x + n, y + n), float(x), float(y), float(x + n), float(y + n)) for k, x, y, n in rows],
+        f"{key} long, {key}_wkt string, xmin double, ymin double, xmax double, ymax double")
+
+
+def test_any_unit_and_size(spark):
+    """Squares from a metre to a hemisphere, in metres, some in several copies: each pair once per copy."""
+    rng = np.random.default_rng(3)
+    def squares(n):
+        return [(i, *rng.uniform(-2e7, 2e7, 2).round(1).tolist(), round(float(10 ** rng.uniform(0, 7.3)), 1)) for i in range(n)]
+    a, b = squares(150), squares(150)
+    b += b[:20]
+    got = S.intersecting_pairs(_boxes(spark, a, "a"), _boxes(spark, b, "b"), "a", "b", "a_wkt", "b_wkt").collect()
+    want = [(i, j) for i, x, y, n in a for j, u, v, m in b if x <= u + m and u <= x + n and y <= v + m and v <= y + n]
+    assert sorted(map(tuple, got)) == sorted(want) and len(want) > 150
+
+
+@pytest.mark.parametrize("size", ["sf01", "odd"])
+def test_boundary_extract_multiplies_repeats(spark, size, request):
+    data_dir = request.getfixturevalue(size)
+    rows = X.boundary_extract(spark, data_dir)
     pairs = rows.groupBy("boundary_id", "geo_id").count()
-    layer = spark.read.parquet(f"{sf01}/tract_layer.parquet").groupBy("geo_id").agg(F.count("*").alias("nl"))
-    meas = spark.read.parquet(f"{sf01}/tract_measures.parquet").groupBy("geo_id").agg(F.count("*").alias("nm"))
-    bad = pairs.join(layer, "geo_id").join(meas, "geo_id").where(F.col("count") != F.col("nl") * F.col("nm"))
-    assert bad.count() == 0
+    layer = spark.read.parquet(f"{data_dir}/tract_layer.parquet").groupBy("geo_id").agg(F.count("*").alias("nl"))
+    meas = spark.read.parquet(f"{data_dir}/tract_measures.parquet").groupBy("geo_id").agg(F.count("*").alias("nm"))
+    both = pairs.join(layer, "geo_id").join(meas, "geo_id")
+    assert both.where(F.col("count") != F.col("nl") * F.col("nm")).count() == 0
+    if size == "odd":
+        assert both.where("nl > 1").count() > 0
     assert dict(zip(rows.columns, [f.dataType.simpleString() for f in rows.schema.fields]))["black_pop"] == "bigint"
 
 
