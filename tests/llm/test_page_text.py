@@ -8,7 +8,7 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {{ color: red }
 <nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>
 <div class="cookie-banner">We use cookies</div>
 <article><header><h1>{title}</h1></header>
-<p class=lead>{first}</p>{more}<p>Thank you for reading the Daily Example</p></article>
+<p class=lead>{first}</p>{more}<p class=thanks>Thank you for reading the Daily Example</p></article>
 <aside>Most read</aside><section id="comments"><p>A reader's comment that is long enough to matter here</p></section>
 <footer>All rights reserved</footer><script>if (a < b) {{ "<p>no</p>" }}</script></body></html>"""
 
