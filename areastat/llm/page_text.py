@@ -83,7 +83,7 @@ def wrappers(pages: DataFrame) -> DataFrame:
     layouts = each.groupBy("host", "stream").agg(
         F.sort_array(F.collect_list(F.struct("slot", fixed.alias("text")))).alias("slots"))
     layouts = layouts.select("host", F.pmod(F.hash("stream"), F.lit(32)).alias("part"), "stream",
-                             F.transform("slots", lambda s: s["text"]).alias("texts"))
+                             F.transform("slots", lambda s: s["text"].cast("string")).alias("texts"))     # pandas would round numbers
     some = layouts.groupBy("host", "part").applyInPandas(_first_wrapper, "host string, wrapper string")
     return some.groupBy("host").applyInPandas(_wrapper, "host string, wrapper string, template array<long>")
 
