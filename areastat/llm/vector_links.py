@@ -2,9 +2,10 @@
 
 The signs of a rotated unit vector are its code, kept with a correction factor: how well the
 code points the vector's way. Code and factor give an unbiased estimate of the inner product
-with any other vector, and a bound on its error. Vectors whose codes agree on a group of
-bits meet; a pair is left out when its estimate and bound stay below the limit, and all
-others are computed exactly. There are enough groups of bits for similar vectors to meet in
+with any other vector, and a bound on its error. Vectors on the same side of every plane of a
+group of random planes meet; a pair is left out when its estimate and bound stay below the limit, and all
+others are computed exactly. All planes are drawn independently, so the chance to meet depends on the angle
+alone, not on the vectors' length. There are enough groups for similar vectors to meet in
 one at least, and a pair counts only in the first, so nothing is counted twice. Tasks
 return counts and links to the smallest vector of each cluster they find, never all pairs.
 """
@@ -53,7 +54,7 @@ def near_vectors(vectors: DataFrame, key: str, vector: str, least: float = 0.9,
     own = saved(own, "distinct-vectors")
     n = max(2, own.count())
     bits = max(8, round(math.log2(n)) - 4)
-    agree = 1 - math.acos(least) / math.pi          # for a bit of two vectors at the limit
+    agree = 1 - math.acos(least) / math.pi          # for a plane and two vectors at the limit
     groups = math.ceil(math.log(missed) / math.log(1 - agree ** bits))
 
     coded = saved(own.drop("least").mapInArrow(
@@ -71,7 +72,7 @@ def near_vectors(vectors: DataFrame, key: str, vector: str, least: float = 0.9,
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = ["group", "bucket", "a", "b"]
     found = saved(dealt.repartition(tasks, *meeting).sortWithinPartitions(*meeting, "id").mapInArrow(
-        lambda batches: _linked(batches, bits, groups, least, seed), "id long, links long, root long"), "found")
+        lambda batches: _linked(batches, bits, least, seed), "id long, links long, root long"), "found")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     clusters = components(found.where("id <> root").select("id", "root").distinct())
     named = own.select("id", "copies", "least").join(
@@ -89,10 +90,12 @@ def _rotation(size: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng([seed, size]).normal(size=(size, size)))[0]
 
 
-def _choices(size: int, bits: int, groups: int, seed: int) -> np.ndarray:
-    """The bits that make up each group, from more rotations than one where a single code is short."""
-    pool = np.random.default_rng([seed, size, 1])
-    return np.array([pool.choice(size, min(bits, size), replace=False) for _ in range(groups)])
+def _buckets(x: np.ndarray, bits: int, groups: int, seed: int) -> np.ndarray:
+    """Each vector's bucket in each group: its sides of the group's own ``bits`` planes."""
+    size = x.shape[1]
+    planes = np.random.default_rng([seed, size, 1])
+    powers = 1 << np.arange(bits, dtype=np.int64)
+    return np.stack([(x @ planes.normal(size=(size, bits)) > 0) @ powers for _ in range(groups)], 1) * 4096 + size % 4096
 
 
 def _coded(batches: Iterator[pa.RecordBatch], bits: int, groups: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -107,9 +110,7 @@ def _coded(batches: Iterator[pa.RecordBatch], bits: int, groups: int, seed: int)
             turned /= np.linalg.norm(turned, axis=1, keepdims=True)
             sign = turned > 0
             factor = np.abs(turned).sum(1) / math.sqrt(size)     # inner product of vector and code
-            chosen = _choices(size, bits, groups, seed)
-            powers = 1 << np.arange(chosen.shape[1], dtype=np.int64)
-            buckets = np.stack([sign[:, c] @ powers for c in chosen], 1) * 4096 + size % 4096
+            buckets = _buckets(x, bits, groups, seed)
             packed = np.packbits(sign, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), part.column(2), pa.array(factor),
@@ -118,8 +119,7 @@ def _coded(batches: Iterator[pa.RecordBatch], bits: int, groups: int, seed: int)
                 ["id", "copies", "vector", "factor", "code", "buckets"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch], bits: int, groups: int, least: float,
-            seed: int) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], bits: int, least: float, seed: int) -> Iterator[pa.RecordBatch]:
     """For each meeting: every vector's number of links (with copies) and the smallest vector it reaches there."""
     rest: pa.Table | None = None
     for batch in batches:
@@ -127,14 +127,13 @@ def _linked(batches: Iterator[pa.RecordBatch], bits: int, groups: int, least: fl
         table = pa.concat_tables([rest, table]) if rest else table
         keys = np.stack([table.column(c).to_numpy() for c in ("group", "bucket", "a", "b")])
         starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
-        yield from _met(table.slice(0, starts[-1]), starts, bits, groups, least, seed)
+        yield from _met(table.slice(0, starts[-1]), starts, bits, least, seed)
         rest = table.slice(starts[-1])      # the last meeting may go on
     if rest:
-        yield from _met(rest, np.zeros(1, np.int64), bits, groups, least, seed)
+        yield from _met(rest, np.zeros(1, np.int64), bits, least, seed)
 
 
-def _met(table: pa.Table, starts: np.ndarray, bits: int, groups: int, least: float,
-         seed: int) -> Iterator[pa.RecordBatch]:
+def _met(table: pa.Table, starts: np.ndarray, bits: int, least: float, seed: int) -> Iterator[pa.RecordBatch]:
     n = table.num_rows
     if not n:
         return
@@ -145,7 +144,7 @@ def _met(table: pa.Table, starts: np.ndarray, bits: int, groups: int, least: flo
     a, b, group = (column(c).to_numpy() for c in ("a", "b", "group"))
     lengths = np.diff(column("vector").offsets.to_numpy())
     links, root = np.zeros(n, np.int64), np.arange(n)
-    pairs: list[np.ndarray] = []
+    pairs: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
     for size in np.unique(lengths):
         own = np.flatnonzero(lengths == size)       # vectors of one length meet only each other
         x = table.take(pa.array(own)).column("vector").combine_chunks().flatten().to_numpy().astype(float).reshape(len(own), size)
@@ -154,11 +153,11 @@ def _met(table: pa.Table, starts: np.ndarray, bits: int, groups: int, least: flo
         sign = turned > 0
         factor = column("factor").to_numpy()[own]
         spread = _SURE * np.sqrt((1 - np.minimum(factor, 1) ** 2) / factor ** 2 / max(1, size - 1))
-        chosen = _choices(size, bits, groups, seed)
         meeting = np.searchsorted(starts, own, "right")
         ends = np.searchsorted(meeting, meeting, "right")
         counts = ends - np.arange(len(own)) - 1     # later vectors of the same meeting
         total = np.r_[0, np.cumsum(counts)]
+        buckets, known = np.zeros((len(own), int(group[own].max())), np.int64), np.zeros(len(own), bool)
         i = 0
         while i < len(own):
             j = max(i + 1, int(np.searchsorted(total, total[i] + _PAIRS, "right")) - 1)
@@ -173,13 +172,18 @@ def _met(table: pa.Table, starts: np.ndarray, bits: int, groups: int, least: flo
             left, right = left[keep], right[keep]
             keep = np.einsum("ij,ij->i", x[left], x[right]) >= least
             left, right = left[keep], right[keep]
-            differ, now = sign[left] != sign[right], group[own[left]]
-            first = np.ones(len(left), bool)
-            for g in range(int(now.max()) if len(now) else 0):      # left to an earlier group if they agree there
-                first &= (now <= g) | differ[:, chosen[g]].any(1)
+            new = np.zeros(len(own), bool)
+            new[left] = new[right] = True
+            new &= ~known
+            if buckets.shape[1] and new.any():      # only linked vectors need their earlier groups
+                buckets[new] = _buckets(x[new], bits, buckets.shape[1], seed)
+                known |= new
+            now, first = group[own[left]], np.ones(len(left), bool)
+            for g in range(buckets.shape[1]):       # left to an earlier group if they meet there
+                first &= (now <= g) | (buckets[left, g] != buckets[right, g])
             pairs.append(np.stack([own[left[first]], own[right[first]]]))
             i = j
-    u, v = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
+    u, v = np.concatenate(pairs, 1)
     np.add.at(links, u, copies[v])
     np.add.at(links, v, copies[u])
     while True:     # the smallest row reached

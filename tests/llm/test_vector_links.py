@@ -1,5 +1,7 @@
 """Near-duplicate vectors against all pairs."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -53,10 +55,23 @@ def test_all_pairs(spark, vectors, monkeypatch, cell):
     assert all(got[i][0] <= want[i][0] for i in want)          # none below the limit
     found, true = sum(n for n, _ in got.values()), sum(n for n, _ in want.values())
     assert found >= 0.98 * true
-    assert sum(got[i] == want[i] for i in want) >= 0.9 * len(want)
+    assert sum(got[i] == want[i] for i in want) >= 0.97 * len(want)
     assert all(got[i] == want[i] for i, v in vectors if not v or i >= len(vectors) - 8)
 
 
+def test_pairs_at_the_limit(spark):
+    """Short vectors in pairs just above the limit: the stated share of them is missed, not more."""
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(2, 3000, 12))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    both = np.concatenate([x, 0.901 * x + math.sqrt(1 - 0.901 ** 2) * y])
+    table = spark.createDataFrame(list(enumerate(both.tolist())), "k long, v array<double>")
+    found = sum(r["n_links"] for r in vector_links.near_vectors(table, "k", "v").collect())
+    assert 0.97 * ((both @ both.T >= 0.9).sum() - len(both)) <= found
+
+
 def test_repeated_and_missing_keys(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.1]), (2, [0.0, 1.0])]
     got = vector_links.near_vectors(spark.createDataFrame(rows, "k long, v array<float>"), "k", "v")
