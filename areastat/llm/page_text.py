@@ -7,7 +7,8 @@ optional one, and a block whose text differs between pages a slot. Blocks that k
 all pages belong to the template, not to the article. Equal streams are counted first, so a host of any
 number of pages costs no more than its different layouts.
 
-Elements and class names tell menus, notices, adverts, comments and the like from the article.
+Elements and class names tell menus, notices, adverts, comments and the like from the article. A word in a name
+excludes no element that holds the article itself, as in ``content has-sidebar``.
 """
 
 from __future__ import annotations
@@ -97,15 +98,16 @@ class Block:
     aside: bool
     article: int        # number of the outermost article around it, or 0
     main: bool
+    marks: tuple[tuple[int, bool], ...]     # elements around it named like no article: number, and whether by their whole name
     linked: int         # characters in links
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; broken and unclosed markup is read as browsers do."""
     found: list[Block] = []
-    stack = [("", False, 0, False)]     # element, aside, article, main
+    stack = [("", False, 0, False, ())]     # element, aside, article, main, marks
     words: list[str] = []
-    linked = articles = 0
+    linked = articles = elements = 0
     link = False
 
     def close() -> None:
@@ -140,23 +142,58 @@ def blocks(page: str) -> list[Block]:
             continue
         if stack[-1][0].split(".")[0] == "p" or name == "li" == stack[-1][0].split(".")[0]:
             stack.pop()         # these end where the next begins
-        _, aside, article, main = stack[-1]
+        _, aside, article, main, marks = stack[-1]
         named = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(token[4])} if token[4] else {}
         if name not in ("html", "body"):
-            marks = {w.lower() for v in named.values() for w in _WORD.findall(v)}
-            aside = (aside or name in _ASIDE or bool(marks & _ASIDE_WORDS) or bool(token[4] and _HIDDEN.search(token[4])))
+            said = [{w.lower() for w in _WORD.findall(v)} for v in named.values()]
+            if any(x & _ASIDE_WORDS for x in said):
+                elements += 1
+                marks += ((elements, any(x and x <= _ASIDE_WORDS for x in said)),)
+            aside = aside or name in _ASIDE or bool(token[4] and _HIDDEN.search(token[4]))
         if article and _HEADING.match(name) and stack[-1][0].split(".")[0] == "header":
             aside = False       # an article's own header has its title
+            marks = tuple(m for m in marks if m not in stack[-1][4] or m in stack[-2][4])
         if name == "article" and not article and not aside:
             articles += 1
             article = articles
         main = main or name == "main" or named.get("role") == "main"
-        stack.append((".".join([name, *named.get("class", "").split()]), aside, article, main))
+        stack.append((".".join([name, *named.get("class", "").split()]), aside, article, main, marks))
     words.append(page[at:])
     close()
+    _judge_marks(found)
     return found
 
 
+def _judge_marks(found: list[Block]) -> None:
+    """Blocks in marked elements are aside, unless the element holds the main element, the article or most of the text."""
+    read = [b for b in found if not b.aside]
+    if not any(b.marks for b in read):
+        return
+    size = lambda some: sum(len(b.text) for b in some)
+    void = {m for b in read if b.main for m in b.marks if all(m in c.marks for c in read if c.main)}     # around all of main
+    weak = [b for b in read if not any(whole and (m, whole) not in void for m, whole in b.marks)]
+    held: dict[tuple[int, bool], int] = {}
+    for b in weak:
+        for m in b.marks:
+            held[m] = held.get(m, 0) + len(b.text)
+    void |= {m for m, n in held.items() if 2 * n > size(weak)}
+    plain = [b for b in read if void.issuperset(b.marks)]
+    if not any(b.article or b.main for b in plain):
+        articles: dict[int, list[Block]] = {}
+        for b in read:
+            if b.article:
+                articles.setdefault(b.article, []).append(b)
+        around = {a: set.intersection(*(set(b.marks) for b in own)) - void for a, own in articles.items()}
+        best = min(articles, key=lambda a: (len(around[a]), -size(articles[a])), default=None)
+        if best and size(articles[best]) > size(plain):
+            void |= around[best]
+    if not any(void.issuperset(b.marks) for b in read):     # nothing else to read
+        fewest = min(len(b.marks) for b in read)
+        void |= {m for b in read if len(b.marks) == fewest for m in b.marks}
+    for b in read:
+        b.aside = not void.issuperset(b.marks)
+
+
 def article(page: str, template: set[int] = frozenset()) -> list[str]:
     """The texts of the article's blocks."""
     every = [b for b in blocks(page) if not b.aside]

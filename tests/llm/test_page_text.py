@@ -45,6 +45,19 @@ def test_odd_pages(spark):
     assert page_text.extracted(pages.limit(0)).count() == 0
 
 
+def test_names_around_the_article():
+    """A word in a name around the article doesn't exclude it; comments and adverts beside it still go."""
+    text, notes = "<p>The article says this and that at some length.</p>", "<section id=comments><article class=comment><p>{}</p></article></section>"
+    for page in (f'<div class="content has-sidebar">{text}</div><div class="ad">Buy</div>',
+                 f'<div id="page-with-comments">{text}{notes.format("First!")}</div>',
+                 f'<div id="page-with-comments"><article>{text}</article>{notes.format("long " * 50)}</div>',
+                 f'<article class="post tag-social">{text}</article>{notes.format("long " * 50)}<p>Most read</p>',
+                 f'<div class="widget"><main>{text}</main></div>{notes.format("long " * 50)}',
+                 f'<main>{text}{notes.format("long " * 50)}</main>',
+                 f'<div class="widget">{text}</div>'):
+        assert page_text.article(page) == ["The article says this and that at some length."], page
+
+
 def test_wrapper_of_a_host(spark):
     """What repeats becomes a repeated group, what some pages lack an optional one."""
     html = ["<h1>a</h1><p>x</p>", "<h1>b</h1><p>x</p><p>y</p><p>z</p>", "<h1>c</h1><h2>s</h2><p>x</p>"]
