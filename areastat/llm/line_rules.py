@@ -1,8 +1,7 @@
 """Quality rules for documents, with the lines that many documents of one host share.
 
-Lines are compared by their words. A line is boilerplate when more than ``limit``
-documents of a host hold it, each with a text of its own around it: documents whose text
-is mostly such shared lines are copies of one another and don't count, so the lines
+Lines are compared by their words. A line is boilerplate when more than a share of a host's
+documents hold it, and more than a fixed number. Documents with the same lines count as one, so the lines
 of a much copied article are no boilerplate. Boilerplate lines are removed, and a document
 with too few words left is rejected.
 """
@@ -47,28 +46,29 @@ def good_documents(documents: DataFrame) -> DataFrame:
     return whole.union(cut.mapInArrow(_without_lines, columns))
 
 
-def verdicts(rows: DataFrame, limit: int = 20, least_words: int = 10, repeat_percent: int = 20) -> DataFrame:
+def verdicts(rows: DataFrame, limit: int = 20, share: float = 0.01, least_words: int = 10,
+             repeat_percent: int = 20) -> DataFrame:
     """The measures, ``base_failed``, ``kept`` and ``removed`` lines of each row ``(row, host, text, key)``.
 
-    ``row`` tells rows apart; ``key`` is passed on. Null and empty texts have no words and
+    Boilerplate stands in more than ``limit`` documents of a host and more than ``share`` of them. ``row`` tells rows apart; ``key`` is passed on. Null and empty texts have no words and
     fail. Rows with a null host form one host. Repeated rows are judged alike.
     ``removed`` holds line hashes, or null where nothing is removed.
     """
     measured = saved(rows.select("row", "key", "host", "text").mapInArrow(
-        _measured, "row long, key long, " + ", ".join(f"{m} long" for m in MEASURES)
+        _measured, "row long, key long, host long, " + ", ".join(f"{m} long" for m in MEASURES)
         + ", lines array<struct<line: long, words: long>>"), "quality")
-    lines = measured.select("row", "n_words", F.inline("lines"))
+    content = F.xxhash64("lines.line")      # the same for documents with the same lines
+    lines = measured.select("row", "host", content.alias("content"), F.inline("lines"))
     frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("line")
     shared = saved(lines.join(frequent, "line"), "shared-lines")
-    own_text = (shared.groupBy("row").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words"))
-                .where("2 * words < n_words").select("row"))
-    boilerplate = (shared.join(own_text, "row").groupBy("line").agg(F.count("*").alias("n"))
-                   .where(F.col("n") > limit).select("line"))
+    hosts = measured.where("size(lines) > 0").groupBy("host").agg(F.countDistinct(content).alias("documents"))
+    boilerplate = (shared.groupBy("line", "host").agg(F.countDistinct("content").alias("n")).where(F.col("n") > limit)
+                   .join(hosts, "host").where(F.col("n") > share * F.col("documents")).select("line"))
     removed = shared.join(boilerplate, "line").groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    return (measured.drop("lines").join(removed, "row", "left")
+    return (measured.drop("lines", "host").join(removed, "row", "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= least_words)))
 
 
@@ -129,8 +129,8 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if text and "\n" in text:
                 lines = [line for line in text.split("\n") if line.strip(_BLANK)]
                 counts[3, i] = len(lines) - len(set(lines))
-        yield pa.RecordBatch.from_arrays([row, key, *map(pa.array, counts), _line_lists(found, len(batch))],
-                                         ["row", "key", *MEASURES, "lines"])
+        yield pa.RecordBatch.from_arrays([row, key, pa.array(hosts.view(np.int64)), *map(pa.array, counts),
+                                          _line_lists(found, len(batch))], ["row", "key", "host", *MEASURES, "lines"])
 
 
 def _line_lists(found: list[tuple], texts: int) -> pa.Array:

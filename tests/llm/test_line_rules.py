@@ -52,6 +52,18 @@ def test_boilerplate_lines(spark):
             assert (kept[key]["text"], kept[key]["n_chars"]) == (want, len(want))
 
 
+def test_boilerplate_follows_the_host(spark):
+    """Invented sites: pages that are little but a long notice go; on a large site, a line of few documents stays."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join(str(rng.randint(0, 10 ** 9)) for _ in range(n))
+    notice = prose(40)
+    rows = [(i, "empty", f"{notice}\n{prose(4)}", i) for i in range(60)]
+    rows += [(100 + i, "large", prose(12) + ("\nIn short" if i < 25 else ""), 100 + i) for i in range(3000)]
+    got = line_rules.verdicts(spark.createDataFrame(rows, "row long, host string, text string, key long")).collect()
+    assert {r["row"] for r in got if not r["kept"]} == set(range(60))
+    assert {r["row"] for r in got if r["removed"]} == set(range(60))
+
+
 def test_columns_and_empty_table(documents):
     kept = line_rules.good_documents(documents)
     assert kept.columns == documents.columns
