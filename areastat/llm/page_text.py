@@ -3,8 +3,8 @@
 A page is a stream of text blocks, each named by the elements around it. The wrapper of a host
 is a regular expression without alternatives over such names. It starts as one page's stream
 and is aligned with the others: what repeats becomes a repeated group, what some pages lack an
-optional one, and a block whose text differs between pages a slot. Blocks that keep one text on
-all pages belong to the template, not to the article. Equal streams are counted first, so a host of any
+optional one. A text that stands on most of the host's pages with such a block belongs to the
+template, not to the article, also within a repeated group. Equal streams are counted first, so a host of any
 number of pages costs no more than its different layouts.
 
 Elements and class names tell menus, notices, adverts, comments and the like from the article. A word in a name
@@ -75,16 +75,18 @@ def extracted(pages: DataFrame) -> DataFrame:
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper, template`` from ``(host, html)``: the expression as JSON, and the hashes of its fixed texts."""
-    slots = pages.select("host", "html").mapInArrow(
-        _streams, "host string, stream string, texts array<long>")
-    each = (slots.select("host", "stream", F.posexplode_outer("texts").alias("slot", "text"))
-            .groupBy("host", "stream", "slot")
-            .agg(F.count("*").alias("pages"), F.min("text").alias("text"), F.max("text").alias("other")))
-    fixed = F.when((F.col("text") == F.col("other")) & (F.col("pages") >= LEAST_PAGES), F.col("text"))
-    layouts = each.groupBy("host", "stream").agg(
-        F.sort_array(F.collect_list(F.struct("slot", fixed.alias("text")))).alias("slots"))
-    layouts = layouts.select("host", F.pmod(F.hash("stream"), F.lit(32)).alias("part"), "stream",
-                             F.transform("slots", lambda s: s["text"].cast("string")).alias("texts"))     # pandas would round numbers
+    streams = saved(pages.select("host", "html").mapInArrow(
+        _streams, "host string, stream string, blocks array<struct<slot: int, path: long, text: long, path_first: boolean, "
+                  "text_first: boolean>>"), "streams")
+    layout = F.xxhash64("stream").alias("layout")
+    found = streams.select("host", layout, F.inline("blocks"))
+    pages_with = found.where("path_first").groupBy("host", "path").agg(F.count("*").alias("pages"))
+    fixed = (found.where("text_first").groupBy("host", "path", "text").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= LEAST_PAGES).join(pages_with, ["host", "path"]).where("2 * n > pages").select("host", "text"))
+    held = (found.select("host", "layout", "slot", "text").distinct().join(fixed, ["host", "text"])
+            .groupBy("host", "layout").agg(F.to_json(F.collect_list(F.struct("slot", "text"))).alias("fixed")))    # pandas would round numbers
+    layouts = (streams.select("host", "stream", layout).distinct().join(held, ["host", "layout"], "left")
+               .select("host", F.pmod("layout", F.lit(32)).alias("part"), "stream", F.coalesce("fixed", F.lit("[]")).alias("fixed")))
     some = layouts.groupBy("host", "part").applyInPandas(_first_wrapper, "host string, wrapper string")
     return some.groupBy("host").applyInPandas(_wrapper, "host string, wrapper string, template array<long>")
 
@@ -212,8 +214,12 @@ def article(page: str, template: set[int] = frozenset()) -> list[str]:
     return [b.text for b in (own if 2 * sum(len(b.text) for b in own) > sum(len(b.text) for b in every) else every)]
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
 def _text_hash(block: Block) -> int:
-    return int.from_bytes(blake2b(f"{block.path}\n{block.text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+    return _hash(f"{block.path}\n{block.text}")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,12 +234,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Item:
-    """Part of a wrapper: block names in a row, whether they repeat or may be missing, and a single block's fixed text."""
+    """Part of a wrapper: block names in a row, whether they repeat or may be missing, and the fixed texts they have."""
 
     names: tuple[str, ...]
     many: bool = False
     maybe: bool = False
-    text: int | None = None
+    texts: tuple[int, ...] = ()
+
+
+def _together(items: list[Item]) -> tuple[int, ...]:
+    return tuple(sorted({t for item in items for t in item.texts}))
 
 
 def folded(items: list[Item]) -> list[Item]:
@@ -248,7 +258,7 @@ def folded(items: list[Item]) -> list[Item]:
             while len(group) == size and tuple(n for item in items[j:j + size] for n in item.names) == names:
                 j += size
             if j > i + size:
-                out.append(Item(names, many=True, maybe=all(item.maybe for item in items[i:j])))
+                out.append(Item(names, many=True, maybe=all(item.maybe for item in items[i:j]), texts=_together(items[i:j])))
                 i = j
             else:
                 out.append(items[i])
@@ -258,28 +268,37 @@ def folded(items: list[Item]) -> list[Item]:
 
 
 def aligned(a: list[Item], b: list[Item]) -> list[Item]:
-    """The expression that matches what either matches: differences become slots, optional and repeated groups."""
+    """The expression that matches what either matches: differences become optional and repeated groups."""
     out: list[Item] = []
     matcher = SequenceMatcher(None, [i.names for i in a], [i.names for i in b], autojunk=False)
     for kind, a0, a1, b0, b1 in matcher.get_opcodes():
         if kind == "equal":
-            out += [Item(x.names, x.many or y.many, x.maybe or y.maybe, x.text if x.text == y.text else None)
+            out += [Item(x.names, x.many or y.many, x.maybe or y.maybe, _together([x, y]))
                     for x, y in zip(a[a0:a1], b[b0:b1])]
         else:
-            out += [Item(x.names, x.many, True, x.text) for x in a[a0:a1] + b[b0:b1]]
+            out += [Item(x.names, x.many, True, x.texts) for x in a[a0:a1] + b[b0:b1]]
     return folded(out)
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's folded stream, and the text hashes of its single blocks."""
+    """Each page's folded stream, and the hashes of its blocks' paths and texts with their places in it."""
+    kind = pa.list_(pa.struct([("slot", pa.int32()), ("path", pa.int64()), ("text", pa.int64()),
+                               ("path_first", pa.bool_()), ("text_first", pa.bool_())]))
     for batch in batches:
-        streams, texts = [], []
+        streams, places = [], []
         for page in batch.column(1).to_pylist():
-            items = folded([Item((b.path,), text=_text_hash(b)) for b in blocks(page or "")])
+            every = blocks(page or "")
+            texts = [_text_hash(b) for b in every]
+            items = folded([Item((b.path,), texts=(t,)) for b, t in zip(every, texts)])
             streams.append(json.dumps([[i.names, i.many] for i in items]))
-            texts.append([None if i.many else i.text for i in items])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(streams), pa.array(texts, pa.list_(pa.int64()))],
-                                         ["host", "stream", "texts"])
+            slot = {t: n for n, item in enumerate(items) for t in item.texts}
+            paths, seen, own = set(), set(), []
+            for b, t in zip(every, texts):
+                own.append({"slot": slot[t], "path": _hash(b.path), "text": t, "path_first": b.path not in paths, "text_first": t not in seen})
+                paths.add(b.path)
+                seen.add(t)
+            places.append(own)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(streams), pa.array(places, kind)], ["host", "stream", "blocks"])
 
 
 def _all_aligned(wrappers: Iterator[list[Item]]) -> list[Item]:
@@ -289,16 +308,21 @@ def _all_aligned(wrappers: Iterator[list[Item]]) -> list[Item]:
     return whole or []
 
 
+def _layout(stream: str, fixed: str) -> list[Item]:
+    items = [Item(tuple(names), many) for names, many in json.loads(stream)]
+    for at in json.loads(fixed):
+        items[at["slot"]].texts += (at["text"],)
+    return items
+
+
 def _first_wrapper(layouts: pd.DataFrame) -> pd.DataFrame:
     layouts = layouts.sort_values("stream")
-    items = _all_aligned([Item(tuple(names), many, text=None if pd.isna(text) else int(text))
-                          for (names, many), text in zip(json.loads(stream), texts)]
-                         for stream, texts in zip(layouts["stream"], layouts["texts"]))
+    items = _all_aligned(_layout(stream, fixed) for stream, fixed in zip(layouts["stream"], layouts["fixed"]))
     return pd.DataFrame({"host": [layouts["host"].iloc[0]], "wrapper": [json.dumps([asdict(i) for i in items])]})
 
 
 def _wrapper(parts: pd.DataFrame) -> pd.DataFrame:
-    items = _all_aligned([Item(**i | {"names": tuple(i["names"])}) for i in json.loads(w)]
+    items = _all_aligned([Item(**i | {"names": tuple(i["names"]), "texts": tuple(i["texts"])}) for i in json.loads(w)]
                          for w in sorted(parts["wrapper"]))
     return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps([asdict(i) for i in items])],
-                         "template": [[i.text for i in items if i.text is not None]]})
+                         "template": [list(_together(items))]})

@@ -8,7 +8,7 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {{ color: red }
 <nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>
 <div class="cookie-banner">We use cookies</div>
 <article><header><h1>{title}</h1></header>
-<p class=lead>{first}</p>{more}<p class=thanks>Thank you for reading the Daily Example</p></article>
+<p class=lead>{first}</p>{more}<p>Thank you for reading the Daily Example</p></article>
 <aside>Most read</aside><section id="comments"><p>A reader's comment that is long enough to matter here</p></section>
 <footer>All rights reserved</footer><script>if (a < b) {{ "<p>no</p>" }}</script></body></html>"""
 
@@ -32,6 +32,14 @@ def test_articles_without_their_template(spark):
         assert tuple(got[i])[:4] == (i, url, text, len(text))
 
 
+def test_template_lines_on_rare_layouts(spark):
+    """A line of most of a host's made-up pages goes even where no two pages have the same layout."""
+    page = lambda i: f"<h1>Title {i}</h1><p>Some words on {i}</p><section class=s{i}>Own text of page {i}</section><p>Printed from the example</p>"
+    pages = spark.createDataFrame([(i, "https://rare.test/", page(i)) for i in range(8)], "page_id long, url string, html string")
+    for r in page_text.extracted(pages).collect():
+        assert "Printed" not in r["text"] and f"Own text of page {r['page_id']}" in r["text"]
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""), ("", ""), ("plain words", "plain words"), ("<p>open <p>next", "open\n\nnext"),
