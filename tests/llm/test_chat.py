@@ -14,30 +14,33 @@ TURNS = [
 ]
 
 
-def rendered(part_turns):
+def rendered(part_turns, context_turns):
     parts = defaultdict(list)
     for conv, turn, role, text in TURNS:
         name = re.sub(r"[\s<>|]+", "_", role if role is not None else "unknown")
         said = re.sub(r"<\|im_(start|end)\|>", r"<| im_\1 |>", text or "")
-        parts[conv, None if turn is None else turn // part_turns].append((-1 if turn is None else turn, name, said))
+        part = None if turn is None else turn // part_turns
+        parts[conv, part].append((-1 if turn is None else turn, name, said, False))
+        if turn is not None and turn % part_turns >= part_turns - context_turns:
+            parts[conv, part + 1].append((turn, name, said, True))
     for (conv, part), messages in parts.items():
         messages.sort()
-        for speaker in {m[1] for m in messages} - {"system"}:
+        for speaker in {m[1] for m in messages if not m[3]} - {"system"}:
             text, learned = "", []
-            for _, name, said in messages:
+            for _, name, said, context in messages:
                 role = "assistant" if name == speaker else "system" if name == "system" else f"user name={name}"
                 text += f"<|im_start|>{role}\n"
-                if name == speaker:
+                if name == speaker and not context:
                     learned.append((len(text), len(said) + len("<|im_end|>")))
                 text += f"{said}<|im_end|>\n"
-            yield conv, part, speaker, len(messages), text, learned
+            yield conv, part, speaker, sum(not m[3] for m in messages), text, learned
 
 
 def test_every_view(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").selectExpr("*", "1 AS part")
-    for part_turns in (256, 4):
-        got = [(*r[:5], [tuple(s) for s in r["learned"]]) for r in chat.perspectives(turns, part_turns).collect()]
-        assert sorted(got, key=str) == sorted(rendered(part_turns), key=str)
+    for part_turns, context_turns in ((256, 16), (4, 2), (4, 0)):
+        got = [(*r[:5], [tuple(s) for s in r["learned"]]) for r in chat.perspectives(turns, part_turns, context_turns).collect()]
+        assert sorted(got, key=str) == sorted(rendered(part_turns, context_turns), key=str)
 
 
 def test_no_python_in_the_plan(spark):
