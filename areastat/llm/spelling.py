@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.llm.storage import saved
@@ -91,8 +91,8 @@ def neighbours(words: DataFrame) -> DataFrame:
                  .withColumn("edge", F.expr("get(filter(edges, e -> e.label = substring(letters, read + 1, length(e.label))), 0)"))
                  .where("edge IS NOT NULL")
                  .select("letters", "back", (F.col("read") + F.length("edge.label")).alias("read"), "edge.node"))
-    ends = passed.select(F.col("word").alias("other"), F.element_at("at", -1)["node"].alias("node"))
     word = F.when(F.col("back"), F.reverse("letters")).otherwise(F.col("letters"))
+    ends = passed.where("stop IS NULL").select(word.alias("other"), "node")
     return (functools.reduce(DataFrame.union, met, walks).join(ends, "node").select(word.alias("word"), "other")
             .where(F.levenshtein("word", "other", 1) == 1).distinct())
 
@@ -100,38 +100,34 @@ def neighbours(words: DataFrame) -> DataFrame:
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes that each word passes in its second half, and the edges of each node.
 
-    Every edge says in 64 bits which hashes the ends of words beyond it have, so that most walks needn't go there.
+    Every edge says in two times 64 bits which hashes the ends of words beyond it have, so that most walks needn't go there.
     """
     paths = saved(words.where("word IS NOT NULL").select("word").mapInArrow(
-        _paths, "word string, back boolean, depth array<int>, node array<long>, next array<int>, rest array<byte>"), "paths")
+        _paths, "word string, back boolean, depth array<int>, node array<long>, next array<int>, rest array<short>"), "paths")
     steps = paths.select("word", "back", F.col("rest").alias("rests"), F.inline(F.arrays_zip("depth", "node", "next", "rest")))
     nodes = steps.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"),
-                                      F.bit_or(F.expr("shiftleft(1L, rest)")).alias("beyond"))
+                                      F.bit_or(F.expr("shiftleft(1L, rest & 63)")).alias("beyond"),
+                                      F.bit_or(F.expr("shiftleft(1L, CAST(rest DIV 64 AS int))")).alias("further"))
     # Words part or end at a node; what lies between two nodes is one edge.
-    passed = steps.join(nodes.where("low < 0 OR low < high").select("node", "beyond"), "node").groupBy("word", "back").agg(
-        F.first("rests").alias("rests"), F.sort_array(F.collect_list(F.struct("depth", "node", "beyond"))).alias("at"))
+    kept = steps.join(nodes.where("low < 0 OR low < high").drop("low", "high"), "node")
+    following = F.lead(F.struct("depth", "node", "beyond", "further")).over(Window.partitionBy("word", "back").orderBy("depth"))
     letters = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))
-    passed = saved(passed.withColumn("letters", letters), "trie-paths")
-    edges = passed.select("letters", F.explode(F.expr(
-        "transform(sequence(1, size(at) - 1), i -> struct(get(at, i - 1) AS start, get(at, i) AS stop))")).alias("edge"))
-    edge = F.struct(F.expr("substring(letters, edge.start.depth + 1, edge.stop.depth - edge.start.depth)").alias("label"),
-                    F.col("edge.stop.node").alias("node"), F.col("edge.stop.beyond").alias("beyond"))
-    trie = edges.where("edge.stop IS NOT NULL").groupBy("edge.start.node").agg(F.collect_set(edge).alias("edges"))
-    return passed, saved(trie, "trie")
+    passed = saved(kept.select(letters.alias("letters"), "back", "rests", F.col("depth").alias("read"), "node",
+                               following.alias("stop")), "trie-paths")
+    edge = F.struct(F.expr("substring(letters, read + 1, stop.depth - read)").alias("label"), "stop.node", "stop.beyond", "stop.further")
+    return passed, saved(passed.where("stop IS NOT NULL").groupBy("node").agg(F.collect_set(edge).alias("edges")), "trie")
 
 
 def _first_steps(passed: DataFrame, trie: DataFrame) -> DataFrame:
     """All walks after the edge on which a letter differs: ``letters`` of the word, ``read`` of them, and the ``node``."""
-    begun = passed.select("letters", "back", "rests", F.explode(F.filter(
-        "at", lambda a: a["depth"] >= F.floor(F.length("letters") / 2))).alias("at")).select(
-        "letters", "back", "rests", F.col("at.depth").alias("read"), F.col("at.node").alias("node"))
-
+    begun = passed.where("read >= length(letters) DIV 2").drop("stop")
     # The edge's first letter replaces the word's next one (a smaller one, so each pair counts once), or stands before it.
     edges = (begun.join(trie, "node").select("letters", "back", "rests", "read", F.explode("edges").alias("edge"))
              .select("letters", "back", "rests", "read", "edge.*", F.explode(F.array(F.lit(1), F.lit(0))).alias("replaced"))
-             .withColumn("to", F.col("read") + F.length("label") + F.col("replaced") - 1))
+             .withColumn("to", F.col("read") + F.length("label") + F.col("replaced") - 1)
+             .withColumn("rest", F.expr("get(rests, to - (length(letters) - 1) DIV 2)")))
     return edges.where("""to <= length(letters)
-        AND beyond & shiftleft(1L, get(rests, to - (length(letters) - 1) DIV 2)) <> 0
+        AND beyond & shiftleft(1L, rest & 63) <> 0 AND further & shiftleft(1L, CAST(rest DIV 64 AS int)) <> 0
         AND substring(label, 2) = substring(letters, read + 1 + replaced, length(label) - 1)
         AND CASE replaced WHEN 1 THEN substring(label, 1, 1) > substring(letters, read + 1, 1)
                           ELSE substring(label, 1, 1) <> substring(letters, read + 1, 1) END""").select(
@@ -159,7 +155,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's nodes from the end of its first half on, forwards and then backwards.
 
     A node is a hash of the letters before it, ``next`` the letter after it (-1 at the word's end), and ``rest`` a
-    hash of six bits of all letters after it.
+    hash of twelve bits of all letters after it.
     """
     for batch in batches:
         words = batch.column(0).to_pylist()
@@ -187,6 +183,6 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = np.where(at == stop, -1, after)
             lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x, kind)) for x, kind in (
                 (depth, pa.int32()), (node.view(np.int64), pa.int64()), (after, pa.int32()),
-                ((mix(rest) >> np.uint64(58)).astype(np.int8), pa.int8()))]
+                ((mix(rest) >> np.uint64(52)).astype(np.int16), pa.int16()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.full(len(words), back)), *lists],
                                              ["word", "back", "depth", "node", "next", "rest"])

@@ -15,10 +15,13 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
+import struct
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +61,9 @@ def encoded(texts: DataFrame, key: str, text: str, model: str | None = None) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content)
         for batch in batches:
-            ids = pa.array([encode(t or "") for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+            found = [encode(t or "") for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], batch.schema.names)
 
     return rows.mapInArrow(run, f"`{key}` {key_type}, ids array<int>")
@@ -72,7 +77,10 @@ def decoded(pieces: DataFrame, ids: str = "ids", model: str | None = None) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = processor(content)
         for batch in batches:
-            texts = [library.decode(i) if i else "" for i in batch.column(ids).to_pylist()]
+            own = batch.column(ids)
+            sizes = own.value_lengths().fill_null(0).to_numpy()
+            parts = np.split(own.flatten().to_numpy(), np.cumsum(sizes)[:-1]) if len(own) else []
+            texts = [library.decode(part.tolist()) if len(part) else "" for part in parts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 
@@ -85,51 +93,59 @@ def processor(model: bytes) -> SentencePieceProcessor:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(model: bytes) -> Callable[[str], list[int]]:
-    """A function from text to piece ids, for models that keep white space and write unknown characters as bytes."""
-    library = processor(model)
-    score: dict[str, float] = {}
-    number: dict[str, int] = {}
-    octets: dict[str, int] = {}
-    for i in range(library.get_piece_size()):
-        piece = library.id_to_piece(i)
-        if library.is_byte(i):
-            octets[piece] = i
-        elif not (library.is_control(i) or library.is_unknown(i)):
-            score[piece], number[piece] = library.get_score(i), i
-    if len(octets) != 256 or any(SPACE in p.lstrip(SPACE) or not number.keys() >= set(p) for p in number):
-        raise ValueError("the model needs byte pieces, one piece per character, and pieces that end before a space")
-    fits, longest, shorter = _neighbours(score), _matcher(number), _shorter(number)
-    marks = "".join({*"\t\n\v\f\r"}.difference(*number))      # white space that is in no piece
+def encoder(model: bytes) -> Callable[[str], bytes]:
+    """A function from text to 32-bit piece ids, for models that keep white space and write unknown characters as bytes."""
+    known = _Parts(processor(model))
+    # White space that is in no piece ends a part, like the start of a word.
+    marks = "".join({*"\t\n\v\f\r"}.difference(*known.ids))
     cut = re.compile(f" +[{marks}]*[^ {marks}]*|[{marks}]+[^ {marks}]*").findall
-    known: dict[str, list[int]] = {}
-
-    def encode_word(word: str) -> list[int]:
-        if number.keys() >= set(word):
-            return [number[p] for p in _search(word, longest, fits, shorter)]
-        out: list[int] = []
-        for own, part in groupby(word, number.__contains__):
-            if own:
-                out += encode_word("".join(part))
-            else:
-                out += (octets[f"<0x{b:02X}>"] for b in "".join(part).encode())
-        return out
 
-    def encode(text: str) -> list[int]:
+    def encode(text: str) -> bytes:
         if not text:
-            return []
-        words = cut(" " + text.replace(SPACE, " "))
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > _KNOWN:
-                known.clear()
-                new = set(words)
-            known.update((w, encode_word(w.replace(" ", SPACE))) for w in new)
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+            return b""
+        if len(known) > _KNOWN:
+            known.clear()
+        return b"".join(map(known.__getitem__, cut(" " + text.replace(SPACE, " "))))
 
     return encode
 
 
+class _Parts(dict):
+    """The ids of parts of texts, found when first asked for."""
+
+    def __init__(self, library: SentencePieceProcessor):
+        super().__init__()
+        score: dict[str, float] = {}
+        self.ids: dict[str, bytes] = {}
+        self.octets: dict[str, bytes] = {}
+        for i in range(library.get_piece_size()):
+            piece = library.id_to_piece(i)
+            if library.is_byte(i):
+                self.octets[piece] = struct.pack("=i", i)
+            elif not (library.is_control(i) or library.is_unknown(i)):
+                score[piece], self.ids[piece] = library.get_score(i), struct.pack("=i", i)
+        if len(self.octets) != 256 or any(SPACE in p.lstrip(SPACE) or not score.keys() >= set(p) for p in score):
+            raise ValueError("the model needs byte pieces, one piece per character, and pieces that end before a space")
+        self.search = _searcher(score)
+        # No piece has these after a letter or digit, so words are encoded without those at their end.
+        self.stops = "".join(set(string.punctuation).difference(b for p in score for a, b in zip(p, p[1:]) if a.isalnum()))
+
+    def __missing__(self, part: str) -> bytes:
+        start = part.rstrip(self.stops)
+        if len(start) < len(part) and start[-1:].isalnum():
+            found = self[start] + self[part[len(start):]]
+        else:
+            word = part.replace(" ", SPACE)
+            try:
+                found = b"".join([self.ids[p] for p in self.search(word)])
+            except KeyError:        # a character that is in no piece
+                found = b"".join(b"".join(map(self.ids.__getitem__, self.search("".join(run)))) if own else
+                                 b"".join(self.octets[f"<0x{b:02X}>"] for b in "".join(run).encode())
+                                 for own, run in groupby(word, self.ids.__contains__))
+        self[part] = found
+        return found
+
+
 def merged(text: str, score: dict[str, float]) -> list[str]:
     """The pieces of a short text by joining neighbours, best score first and then the leftmost."""
     parts = list(text)
@@ -144,57 +160,54 @@ def merged(text: str, score: dict[str, float]) -> list[str]:
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
 
-def _neighbours(score: dict[str, float]) -> Callable[[str, str], bool]:
-    """Whether two pieces stay as they are when their joined text is merged anew; the first may be empty."""
-    @functools.lru_cache(maxsize=_KNOWN)
-    def fits(before: str, piece: str) -> bool:
-        return merged(before + piece, score) == ([before, piece] if before else [piece])
-    return fits
-
-
-def _matcher(pieces: dict[str, int]) -> Callable[[str], list[str]]:
-    """A function that finds the longest piece at each place of a text."""
+def _searcher(score: dict[str, float]) -> Callable[[str], list[str]]:
+    """A function that finds the pieces of a text without merging all of it; KeyError if it has none."""
     automaton = ahocorasick.Automaton()
-    for piece in pieces:
+    for piece in score:
         automaton.add_word(piece, (len(piece) - 1, piece))
     automaton.make_automaton()
+    shorter = _shorter(score)
+    stable: dict[tuple[str, str], bool] = {}        # whether two pieces stay as they are when merged anew
 
-    def longest(text: str) -> list[str]:
-        found = [""] * len(text)
+    def search(text: str) -> list[str]:
+        longest = [""] * (len(text) + 1)
         for end, (before, piece) in automaton.iter(text):
-            found[end - before] = piece     # later ends belong to longer pieces
-        return found
-    return longest
+            longest[end - before] = piece       # later ends belong to longer pieces
+        failed = bytearray(len(text) + 1)       # places from which no piece fits
+        out = [""]
+        at, piece = 0, longest[0]
+        while at < len(text):
+            last = out[-1]
+            while piece:
+                fits = stable.get((last, piece))
+                if fits is None:
+                    if len(stable) > _KNOWN:
+                        stable.clear()
+                    fits = stable[last, piece] = merged(last + piece, score) == ([last, piece] if last else [piece])
+                if fits and not failed[at + len(piece)]:
+                    break
+                piece = shorter[piece]
+            if piece:
+                out.append(piece)
+                at += len(piece)
+                piece = longest[at]
+            elif last:
+                failed[at] = 1
+                piece = out.pop()
+                at -= len(piece)
+            else:
+                raise KeyError(text)
+        return out[1:]
+
+    return search
 
 
-def _shorter(pieces: dict[str, int]) -> dict[str, str]:
+def _shorter(pieces: dict[str, float]) -> dict[str, str]:
     """For each piece the longest one that it begins with, or an empty text."""
-    found = {"": ""}
+    found = {}
     for piece in pieces:
         start = piece[:-1]
         while start and start not in pieces:
             start = start[:-1]
         found[piece] = start
     return found
-
-
-def _search(text: str, matcher: Callable, fits: Callable, shorter: dict[str, str]) -> list[str]:
-    longest = matcher(text)
-    failed = bytearray(len(text) + 1)       # places from which no piece fits
-    out: list[str] = []
-    at, piece = 0, longest[0]
-    while at < len(text):
-        before = out[-1] if out else ""
-        while piece and (failed[at + len(piece)] or not fits(before, piece)):
-            piece = shorter[piece]
-        if piece:
-            out.append(piece)
-            at += len(piece)
-            piece = longest[at] if at < len(text) else ""
-        elif out:
-            failed[at] = 1
-            piece = out.pop()
-            at -= len(piece)
-        else:
-            raise ValueError("the model's pieces don't come from merging")
-    return out

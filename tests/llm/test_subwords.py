@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from areastat.llm import subwords
@@ -21,14 +22,14 @@ def test_ids_equal_the_librarys(model):
     parts = ["a", "b", "e", "t", "h", " ", "  ", "\n", "é", "ñ", "中", "▁", "x", "\U0001f600", "the", "ing", "1", "00", ".",
              "\t", "\r", "\0", "<s>", " " * 20]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)] + ["a" * 50_000, " " * 5000 + "the"]
-    assert [encode(t) for t in texts] == [library.encode(t) for t in texts]
+    assert [np.frombuffer(encode(t), np.int32).tolist() for t in texts] == [library.encode(t) for t in texts]
 
 
 def test_search_steps_back():
     score = {p: -i for i, p in enumerate(["a", "b", "c", "d", "bc", "ab", "abc", "cd"])}
-    fits, longest, shorter = subwords._neighbours(score), subwords._matcher(score), subwords._shorter(score)
+    search = subwords._searcher(score)
     for text in ("abcd", "abcabcd", "bcdab", "abab", "d"):
-        assert subwords._search(text, longest, fits, shorter) == subwords.merged(text, score)
+        assert search(text) == subwords.merged(text, score)
 
 
 def test_documents(documents, odd_texts, model):
