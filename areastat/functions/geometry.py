@@ -11,6 +11,8 @@ split before they are used.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,6 +114,16 @@ def mercator_to_lonlat(polys: Column) -> Column:
     return F.transform(polys, lambda poly: F.transform(poly, lambda ring: F.transform(ring, pt)))
 
 
+def lonlat_to_mercator(polys: Column) -> Column:
+    """Project every point from lon/lat degrees to Web Mercator metres; latitudes lie between -90 and 90."""
+    r = F.lit(MERCATOR_RADIUS)
+
+    def pt(p):
+        return F.array(r * F.radians(p[0]), r * F.log(F.tan(F.lit(math.pi / 4) + F.radians(p[1]) / 2)))
+
+    return F.transform(polys, lambda poly: F.transform(poly, lambda ring: F.transform(ring, pt)))
+
+
 # Signed shoelace sums of one ring, computed relative to its first point so that
 # large coordinates keep their precision: (2 * signed area, 6 * area * cx', 6 * area * cy').
 _RING_SUMS = """

@@ -48,10 +48,13 @@ def in_areas(measures: DataFrame, areas: DataFrame, key: str = "geo_id") -> Data
 
 
 def zip_ranges_table_filter(zctas: DataFrame, ranges: DataFrame, key: str = "geo_id") -> DataFrame:
-    """ZCTA rows inside any (lo, hi) range of a ranges table (semi range join).
+    """ZCTA rows inside any inclusive (lo, hi) range of a table of ranges; each row appears once.
 
-    The ranges table is a gazetteer (a few hundred rows at most), so it is
-    broadcast; the join keeps each ZCTA row once however many ranges hold it.
+    Codes are five digits, compared as text. Ranges are cut where the first three digits change, so rows
+    and pieces meet by an equal prefix, and the table of ranges may have any size.
     """
-    r = ranges.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    return zctas.join(F.broadcast(r), F.col(key).between(F.col("_lo"), F.col("_hi")), "left_semi")
+    prefixes = F.sequence(F.substring("lo", 1, 3).cast("int"), F.substring("hi", 1, 3).cast("int"))
+    pieces = ranges.where("lo <= hi").select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.explode(prefixes).alias("_p"))
+    pieces = pieces.withColumn("_prefix", F.lpad(F.col("_p").cast("string"), 3, "0"))
+    inside = (F.substring(key, 1, 3) == F.col("_prefix")) & F.col(key).between(F.col("_lo"), F.col("_hi"))
+    return zctas.join(pieces, inside, "left_semi")

@@ -132,8 +132,45 @@ def state_by_centroid(parsed: DataFrame) -> DataFrame:
     """
     _, cx, cy = G.area_centroid("polygons")
     d = parsed.select("boundary_id", cx.alias("cx"), cy.alias("cy"))
+    return d.select("boundary_id", _state_box().alias("state"))
+
+
+def _state_box() -> Column:
+    """The first rough state box that holds the point (cx, cy)."""
     state = None
     for name, x0, x1, y0, y1 in gz.STATE_BOXES:
         cond = F.col("cx").between(x0, x1) & F.col("cy").between(y0, y1)
         state = F.when(cond, name) if state is None else state.when(cond, name)
-    return d.select("boundary_id", state.alias("state"))
+    return state
+
+
+def first_literal(entries: list[tuple[str, str, int]], stands) -> Column:
+    """State of the first gazetteer entry for whose name ``stands(name)`` holds; no word boundaries are looked at."""
+    names = ", ".join(f"named_struct('name', {gz.sql_string(n)}, 'state', {gz.sql_string(state)})" for n, state, _ in entries)
+    return F.get(F.filter(F.expr(f"array({names})"), lambda e: stands(e["name"])), F.lit(0))["state"]
+
+
+def detect_boundary_state_literal(boundary_files: DataFrame) -> DataFrame:
+    """State of each upload by plain substring rules, with the step that found it, to compare with results made that way.
+
+    The first name in gazetteer order decides: in the property text between spaces or right before a comma; in
+    the file name anywhere, even inside a word; a city anywhere in the text; else the rough box that
+    holds the shape's centroid. Documents that are not valid JSON get NULL.
+    """
+    from ..sources.boundaries import parse_documents, property_text_of
+
+    d = parse_documents(boundary_files).withColumn("_text", F.lower(property_text_of(F.col("_doc"))))
+    text, padded = F.col("_text"), F.concat(F.lit(" "), F.col("_text"), F.lit(" "))
+    steps = {
+        "properties": first_literal(gz.alias_entries(), lambda n: F.contains(padded, F.concat(F.lit(" "), n, F.lit(" ")))
+                                    | F.contains(text, F.concat(n, F.lit(",")))),
+        "filename": first_literal(gz.alias_entries(), lambda n: F.contains(filename_text(F.col("path")), n)),
+        "city": first_literal(gz.city_entries(), lambda n: F.contains(text, n)),
+    }
+    _, cx, cy = G.area_centroid("polygons")
+    d = d.select("boundary_id", text.isNotNull().alias("_ok"), *[c.alias(name) for name, c in steps.items()],
+                 cx.alias("cx"), cy.alias("cy")).withColumn("centroid", _state_box())
+    found = F.get(F.filter(F.array(*[F.struct(F.col(name).alias("state"), F.lit(name).alias("method"))
+                                     for name in (*steps, "centroid")]), lambda s: s["state"].isNotNull()), F.lit(0))
+    found = F.when(F.col("_ok"), found)
+    return d.select("boundary_id", found["state"].alias("state"), found["method"].alias("method"))

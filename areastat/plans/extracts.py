@@ -7,9 +7,9 @@ on any table of boundaries, layers and measures.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -17,7 +17,7 @@ from ..functions import geometry as G
 from ..operators import filters
 from ..operators.spatial import DEFAULT_CELL_SIZE, intersecting_pairs
 from ..sources import storage
-from ..sources.boundaries import read_boundaries
+from ..sources.boundaries import read_boundaries, read_features
 from ..sources.geographies import (
     layer_shapes, layer_source, read_geographies, read_national_layer, read_partitioned, write_geographies,
 )
@@ -136,11 +136,10 @@ def states_touching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def boundary_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per boundary, totals, averages and the black share of population over touching tracts."""
-    rows = boundary_extract(spark, data_dir)
+def population_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: touched areas, total and black population, its average, and its share where both are known."""
     both = F.col("black_pop").isNotNull() & F.col("total_pop").isNotNull()
-    agg = rows.groupBy("boundary_id").agg(
+    agg = rows.groupBy(*keys).agg(
         F.count_distinct("geo_id").alias("n_areas"),
         F.sum("total_pop").cast("double").alias("total_pop_sum"),
         F.sum("black_pop").cast("bigint").alias("black_pop_sum"),
@@ -149,10 +148,32 @@ def boundary_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(both, F.col("total_pop"))).alias("_den"),
     )
     share = F.when(F.col("_den").isNotNull() & (F.col("_den") != 0), F.lit(100.0) * F.col("_num") / F.col("_den"))
-    return agg.select("boundary_id", "n_areas", "total_pop_sum", "black_pop_sum", "black_pop_avg",
+    return agg.select(*keys, "n_areas", "total_pop_sum", "black_pop_sum", "black_pop_avg",
                       share.cast("double").alias("black_share_pct"))
 
 
+def boundary_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per boundary, totals, averages and the black share of population over touching tracts."""
+    return population_totals(boundary_extract(spark, data_dir), "boundary_id")
+
+
+def feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population of every feature of an uploaded document, such as each district of a city, over the tracts it touches.
+
+    Features are keyed by document and place. One that touches no tract with measures keeps its row, with no areas.
+    """
+    key = ["boundary_id", "feature_pos"]
+    features = storage.saved(read_features(read_table(spark, data_dir, "boundary_files")), "features")
+    shapes = features.where("polygons IS NOT NULL").withColumn("_feature", F.concat_ws("|", "feature_pos", "boundary_id"))
+    tracts = layer_source(spark, data_dir, "tract")
+    pairs = intersecting_pairs(shapes, tracts, "_feature", "geo_id", "polygons", "wkt", left_keep=key)
+    measures = cleaned_tract_measures(spark, data_dir, EXTRACT_VARIABLES)
+    totals = population_totals(pairs.join(measures, "geo_id"), *key)
+    return features.join(totals, key, "left").select(
+        *key, "name", "geom_type", F.coalesce("n_areas", F.lit(0)).alias("n_areas"),
+        "total_pop_sum", "black_pop_sum", "black_share_pct")
+
+
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per boundary request, the extract's feature count (0 when empty), sources and variables."""
     counts = boundary_extract(spark, data_dir).groupBy("boundary_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -166,61 +187,66 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_feature_collections(rows: DataFrame, requests: DataFrame, out_dir: str,
-                              sources: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """Write one GeoJSON FeatureCollection per request, one Feature per extract row.
+def write_collections(features: DataFrame, requests: DataFrame, key: str, metadata: Callable[[Column], Column],
+                      out_dir: str) -> DataFrame:
+    """Write one GeoJSON FeatureCollection per row of ``requests``; returns its rows with ``feature_count`` and ``path``.
+
+    ``features`` has ``key`` and ``feature``, a Feature's text; requests without features get an empty collection.
+    ``metadata`` makes the struct of the collection's metadata member from the column that counts its features.
 
-    ``rows`` has boundary_id, geometry_wkt and the variable columns; ``requests``
-    has one boundary_id per collection to write (also those with no rows). The
-    collection is written as lines - a header, one Feature per line, a footer -
-    into the folder ``boundary_id=<id>`` below ``out_dir``; rows are sorted
-    within each writer task, never gathered into memory. Returns boundary_id,
-    feature_count and the folder written.
+    A collection is the text of the files in the folder ``path``, in the order of their names (see
+    :func:`collection_parts`): a header, one Feature a line and a footer. Lines are dealt to tasks by ranges, so a large collection is
+    written by several tasks, as that many files, and none is gathered in one place.
     """
-    meta_sources = F.to_json(F.array(*[F.lit(s) for s in sources]))
-    meta_vars = F.to_json(F.array(*[F.lit(v) for v in variables]))
-    counts = rows.groupBy("boundary_id").agg(F.count(F.lit(1)).alias("feature_count"))
-    heads = requests.select("boundary_id").join(counts, "boundary_id", "left").withColumn(
-        "feature_count", F.coalesce("feature_count", F.lit(0)).cast("bigint"))
-    header = heads.select(
-        "boundary_id", F.lit(0).alias("_k"), F.lit(0).cast("bigint").alias("_rn"),
-        F.concat(
-            F.lit('{"type": "FeatureCollection", "metadata": {"feature_count": '),
-            F.col("feature_count").cast("string"),
-            F.lit(', "sources": '), meta_sources, F.lit(', "variables": '), meta_vars,
-            F.lit('}, "features": ['),
-        ).alias("value"),
-    )
-    footer = heads.select("boundary_id", F.lit(2).alias("_k"), F.lit(0).cast("bigint").alias("_rn"),
-                          F.lit("]}").alias("value"))
-    props = F.to_json(F.struct("geo_id", *variables), {"ignoreNullFields": "false"})
-    feature = F.concat(
-        F.lit('{"type": "Feature", "geometry": '), G.polygons_to_geojson(G.wkt_to_polygons(F.col("geometry_wkt"))),
-        F.lit(', "properties": '), props, F.lit("}"),
-    )
-    w = Window.partitionBy("boundary_id").orderBy("geo_id", "geometry_wkt")
-    numbered = rows.withColumn("_rn", F.row_number().over(w).cast("bigint"))
-    feats = numbered.select(
-        "boundary_id", F.lit(1).alias("_k"), "_rn",
-        F.concat(F.when(F.col("_rn") > 1, F.lit(", ")).otherwise(F.lit("")), feature).alias("value"),
-    )
-    lines = header.unionByName(feats).unionByName(footer)
-    (lines.repartition("boundary_id")
-     .sortWithinPartitions("boundary_id", "_k", "_rn")
-     .select("boundary_id", "value")
-     .write.mode("overwrite").partitionBy("boundary_id").text(out_dir))
-    return heads.select("boundary_id", "feature_count",
-                        F.concat(F.lit(out_dir.rstrip("/") + "/boundary_id="), F.col("boundary_id")).alias("path"))
+    rows = storage.saved(features.select(key, F.monotonically_increasing_id().alias("_id"), "feature"), "features")
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("feature_count"), F.min("_id").alias("_first"))
+    folder = F.concat(F.lit(f"{out_dir.rstrip('/')}/{key}="), F.col(key).cast("string"))
+    heads = requests.join(counts.drop("_first"), key, "left").withColumn("feature_count", F.coalesce("feature_count", F.lit(0)))
+    heads = storage.saved(heads.withColumn("path", folder), "collections")
+
+    def line(df: DataFrame, part: int, number: Column, text: Column) -> DataFrame:
+        return df.select(key, F.lit(part).alias("_part"), number.alias("_id"), text.alias("value"))
+
+    header = F.concat(F.lit('{"type": "FeatureCollection", "metadata": '),
+                      F.to_json(metadata(F.col("feature_count")), {"ignoreNullFields": "false"}), F.lit(', "features": ['))
+    comma = F.when(F.col("_id") != F.col("_first"), ",").otherwise("")
+    lines = (line(heads, 0, F.lit(0).cast("long"), header)
+             .unionByName(line(rows.join(counts, key), 1, F.col("_id"), F.concat(comma, "feature")))
+             .unionByName(line(heads, 2, F.lit(0).cast("long"), F.lit("]}"))))
+    order = [key, "_part", "_id"]
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order).select(key, "value")
+     .write.partitionBy(key).text(out_dir))
+    return heads
+
+
+def collection_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``folder, parts``: the files of each collection below ``out_dir``, in reading order, with their sizes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out_dir).select("path", "length")
+    part = F.struct(F.col("path").alias("file"), F.col("length").alias("bytes"))
+    return files.groupBy(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).agg(
+        F.sort_array(F.collect_list(part)).alias("parts"))
+
+
+def feature_text(geometry: Column, properties: Column) -> Column:
+    """A GeoJSON Feature from the texts of its geometry (NULL: none) and its properties object."""
+    return F.concat(F.lit('{"type": "Feature", "geometry": '), F.coalesce(geometry, F.lit("null")),
+                    F.lit(', "properties": '), properties, F.lit("}"))
 
 
 def write_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each readable boundary's tract extract as a GeoJSON FeatureCollection."""
     out_dir = out_dir or storage.new_work_dir(spark, "geojson")
-    rows = boundary_extract(spark, data_dir)
+    properties = F.to_json(F.struct("geo_id", *EXTRACT_VARIABLES), {"ignoreNullFields": "false"})
+    shape = G.polygons_to_geojson(G.wkt_to_polygons(F.col("geometry_wkt")))
+    features = boundary_extract(spark, data_dir).select("boundary_id", feature_text(shape, properties).alias("feature"))
     parsed = read_boundaries(read_table(spark, data_dir, "boundary_files"))
     requests = parsed.where(F.col("error").isNull()).select("boundary_id")
-    written = write_feature_collections(rows, requests, out_dir, [TRACT_TABLE, "tract_layer"], EXTRACT_VARIABLES)
-    return written
+
+    def metadata(count: Column) -> Column:
+        return F.struct(count.alias("feature_count"), F.array(F.lit(TRACT_TABLE), F.lit("tract_layer")).alias("sources"),
+                        F.array(*map(F.lit, EXTRACT_VARIABLES)).alias("variables"))
+
+    return write_collections(features, requests, "boundary_id", metadata, out_dir)
 
 
 def attach_geometry(spark: SparkSession, data_dir: str) -> DataFrame:

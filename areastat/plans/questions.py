@@ -14,12 +14,15 @@ Where no recorded reply exists, :func:`label_intents` and
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
+from ..functions import geometry as G
 from ..functions import text as T
-from ..functions.replies import parse_replies
+from ..functions.replies import INTENT_FIELDS, default_intent, parse_replies
 from ..operators import gazetteer as gz
 from ..operators import tagging
 from ..operators.spatial import intersecting_pairs
@@ -27,12 +30,15 @@ from ..sources import boundaries as B
 from ..sources import storage
 from ..sources.geographies import layer_shapes
 from ..sources.tables import LAYERS, MEASURE_TABLES, read_layer, read_measures, read_table
+from . import extracts
 
 # Measure table by intent level; any other level (or none) means the state table.
 LEVEL_TABLES = {"county": "county_2020_5yr", "zcta": "zcta_2020_5yr", "tract": "censustract_2020_5yr"}
 STATE_TABLE = "state_2021_1yr"
 TABLE_LEVELS = {name: lv for lv, (_, name) in MEASURE_TABLES.items()}
 
+SPREAD = 16         # pieces of a level's measure rows for questions about all of them
+
 WHITE_ONLY = r"(?U)^\s*$"
 
 
@@ -241,7 +247,7 @@ def _state_keys_table(spark: SparkSession) -> DataFrame:
     fips (2 characters) for state, county and tract keys; (prefix3, lo, hi)
     pieces of its ZIP ranges for ZCTA keys. A fixed table of a few hundred rows.
     """
-    fips = dict(gz.STATE_FIPS)
+    fips = dict(gz.STATE_FIPS) | {"district of columbia": "11"}      # its key in the layers; the gazetteer lacks it
     zips = dict(gz.STATE_ZIP_RANGES)
     rows = []
     for name in set(fips) | set(zips):
@@ -271,15 +277,15 @@ def _all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def answer_long(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
-    """Long answer rows for planned questions, all levels in one pass.
+def chosen_measures(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
+    """The measure rows that planned questions choose, all levels in one pass: question_id, level, table_name,
+    variables, geo_id and ``_vals``, a map from each column of the row to its cleaned value.
 
     ``plan``: question_id, level, table_name, variables, boundary_id (readable
     boundary or NULL), state (or NULL). Areas: the boundary's intersecting
     layer keys when there is a boundary; else the state's keys (FIPS prefix, or
-    ZIP ranges for ZCTAs); else every key of the level. Each selected measure
-    row gives one row per variable with its cleaned value as DOUBLE; repeated
-    measure rows repeat.
+    ZIP ranges for ZCTAs); else every key of the level. Repeated measure rows
+    repeat.
 
     The spatial join runs once per distinct (boundary, layer shape) pair, not
     per question, since many questions share a boundary. State filters are
@@ -317,15 +323,21 @@ def answer_long(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFram
         .join(qz, "_p3").where(F.col("geo_id").between(F.col("_lo"), F.col("_hi"))) \
         .drop("_p3", "_lo", "_hi")
 
-    # 3) no boundary and no state: every key of the level
-    qa = plan.where(F.col("boundary_id").isNull() & F.col("state").isNull()).select(*cols, "level")
-    every = m.join(qa, "level")
+    # 3) no boundary and no state: every key of the level. There are four levels, so rows are dealt to SPREAD
+    #    pieces, and questions go to each.
+    qa = plan.where(F.col("boundary_id").isNull() & F.col("state").isNull()).select(
+        *cols, "level", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_piece"))
+    every = m.withColumn("_piece", F.pmod(F.hash("geo_id"), F.lit(SPREAD))).join(qa, ["level", "_piece"])
+
+    kept = ["question_id", "level", "table_name", "variables", "geo_id", "_vals"]
+    return (by_boundary.select(*kept).unionByName(by_fips.select(*kept))
+            .unionByName(by_zip.select(*kept)).unionByName(every.select(*kept)))
 
-    part = by_boundary.select("question_id", "table_name", "variables", "geo_id", "_vals") \
-        .unionByName(by_fips.select("question_id", "table_name", "variables", "geo_id", "_vals")) \
-        .unionByName(by_zip.select("question_id", "table_name", "variables", "geo_id", "_vals")) \
-        .unionByName(every.select("question_id", "table_name", "variables", "geo_id", "_vals"))
-    long = part.select("question_id", "table_name", "geo_id", F.explode("variables").alias("variable"), "_vals")
+
+def answer_long(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
+    """One row per chosen measure row and variable of its question, with the cleaned value as DOUBLE."""
+    long = chosen_measures(spark, data_dir, plan).select(
+        "question_id", "table_name", "geo_id", F.explode("variables").alias("variable"), "_vals")
     return long.select("question_id", "table_name", "geo_id", "variable",
                        F.try_element_at(F.col("_vals"), F.col("variable")).alias("value"))
 
@@ -370,6 +382,89 @@ def answer_recorded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_long(spark, data_dir, storage.checkpointed(recorded_plan(spark, data_dir)))
 
 
+def latest_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsed_latest(spark, data_dir).where(F.col("stage") == "intent").select("question_id", *INTENT_FIELDS)
+
+
+def answer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's variables, aggregated over its areas as its latest intent asks: 'sum', 'average' or 'percentage'.
+
+    A percentage is the variable's sum over that of total_pop, both from the measure rows that have the two. Questions that
+    ask for no aggregation give no rows. Values are summed before the shuffle, so areas are never gathered.
+    """
+    asked = latest_intents(spark, data_dir).select("question_id", "aggregation").where(
+        F.col("aggregation").isin("sum", "average", "percentage"))
+    plan = storage.checkpointed(recorded_plan(spark, data_dir).join(asked, "question_id", "left_semi"))
+    rows = chosen_measures(spark, data_dir, plan).select(
+        "question_id", "geo_id", F.explode(F.array_distinct("variables")).alias("variable"), "_vals")
+    value, total = F.try_element_at("_vals", F.col("variable")), F.try_element_at("_vals", F.lit("total_pop"))
+    rows = rows.select("question_id", "variable", "geo_id", value.alias("value"), total.alias("total"))
+    both = F.col("value").isNotNull() & F.col("total").isNotNull()
+    sums = rows.groupBy("question_id", "variable").agg(
+        F.count_distinct("geo_id").alias("areas"), F.sum("value").alias("sum"), F.avg("value").alias("average"),
+        F.sum(F.when(both, F.col("value"))).alias("part"), F.sum(F.when(both, F.col("total"))).alias("whole"))
+    result = (F.when(F.col("aggregation") == "sum", F.col("sum")).when(F.col("aggregation") == "average", F.col("average"))
+              .when(F.col("whole") != 0, 100 * F.col("part") / F.col("whole")))
+    return sums.join(asked, "question_id").select("question_id", "variable", "aggregation", "areas", result.alias("value"))
+
+
+def write_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every question's answer as a GeoJSON FeatureCollection, see :func:`extracts.write_collections`.
+
+    A Feature is a chosen measure row with its area's shape; rows whose area has no layer row are left out. The
+    metadata say what was asked and chosen.
+    """
+    out_dir = out_dir or storage.new_work_dir(spark, "answers")
+    plan = storage.checkpointed(recorded_plan(spark, data_dir))
+    rows = chosen_measures(spark, data_dir, plan)
+    layers = functools.reduce(DataFrame.unionByName, (
+        read_layer(spark, data_dir, level).select(F.lit(level).alias("level"), F.col(key).alias("geo_id"), F.col(geom).alias("wkt"))
+        for level, (_, key, _, geom) in LAYERS.items()))
+    shapes = layers.select("level", "geo_id", G.polygons_to_geojson(G.wkt_to_polygons(F.col("wkt"))).alias("shape"))
+    shapes = G.computed_once(shapes, shapes.columns)
+    names = F.array_distinct("variables")
+    values = F.to_json(F.map_from_arrays(names, F.transform(names, lambda v: F.try_element_at("_vals", v))), {"ignoreNullFields": "false"})
+    key = F.to_json(F.struct("geo_id"))     # {"geo_id":"..."}; the variables follow inside the same braces
+    properties = F.when(F.size(names) == 0, key).otherwise(
+        F.concat(F.substring(key, F.lit(1), F.length(key) - 1), F.lit(","), F.substring(values, F.lit(2), F.length(values))))
+    features = rows.join(shapes, ["level", "geo_id"]).select(
+        "question_id", extracts.feature_text(F.col("shape"), properties).alias("feature"))
+    asked = first_deliveries(read_table(spark, data_dir, "questions")).select(
+        "question_id", "query", F.col("boundary_id").alias("custom_boundary"))
+    requests = plan.select("question_id", "table_name", "level", F.array_distinct("variables").alias("variables")).join(
+        asked, "question_id")
+
+    def metadata(count: Column) -> Column:
+        return F.struct(F.lit("US Census Bureau ACS").alias("source"), count.alias("features_count"),
+                        F.col("variables").alias("selected_variables"), F.col("level").alias("geo_level"), "query", "custom_boundary")
+
+    return extracts.write_collections(features, requests, "question_id", metadata, out_dir).select(
+        "question_id", "table_name", "variables", "feature_count", "path")
+
+
+def selection_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model needs to choose a question's variables: the question, its intent, its routed table and all of its columns."""
+    asked = first_deliveries(read_table(spark, data_dir, "questions")).select("question_id", "query")
+    return requests_for(asked, parsed_latest(spark, data_dir), read_table(spark, data_dir, "info_columns"))
+
+
+def requests_for(questions: DataFrame, parsed: DataFrame, info: DataFrame) -> DataFrame:
+    """``questions`` (question_id, query) with the parsed intents' fields, table_name and that table's ``columns``.
+
+    Questions without an intent reply get the default intent. Only the few tables that questions go to are read from the catalog.
+    """
+    routed = routes(questions.select("question_id"), parsed).select("question_id", "table_name")
+    intents = parsed.where(F.col("stage") == "intent").select("question_id", "parse_status", *INTENT_FIELDS)
+    fields = [F.when(F.col("parse_status").isNull(), default).otherwise(F.col(name)).alias(name)
+              for name, default in default_intent().items()]
+    column = F.struct("ordinal_position", F.col("column_name").alias("name"), "data_type")
+    columns = (info.where(F.col("table_name").isin(*TABLE_LEVELS) & (F.col("column_name") != "geo_id")).groupBy("table_name")
+               .agg(F.transform(F.array_sort(F.collect_list(column)), lambda c: F.struct(c["name"], c["data_type"])).alias("columns")))
+    none = F.array().cast("array<struct<name:string,data_type:string>>")
+    return (questions.join(routed, "question_id").join(intents, "question_id", "left").join(columns, "table_name", "left")
+            .select("question_id", "query", "table_name", *fields, F.coalesce("columns", none).alias("columns")))
+
+
 def attach_shapes(spark: SparkSession, data_dir: str, answers: DataFrame) -> DataFrame:
     """Add each answer row's area shape (WKT) for map output; rows without a shape keep NULL."""
     parts = []

@@ -181,12 +181,18 @@ def _property_text(document: str | None) -> str | None:
     return " ".join(text for p in properties if isinstance(p, dict) for v in p.values() if (text := _rendered(v)))
 
 
+def property_text_of(document: Column) -> Column:
+    """The property text of a GeoJSON document, in its own case."""
+    render = F.pandas_udf(lambda documents: pd.Series([_property_text(d) for d in documents], dtype=object), "string")
+    return render(document)
+
+
 def property_text(boundary_files: DataFrame) -> DataFrame:
     """Per boundary, the truthy property values of all features joined by spaces.
 
     Values keep their written order, and numbers their written form, which Spark's JSON reader changes. ``raw_text`` keeps the
     case; ``text`` is lower-cased. Documents that are not valid JSON give NULL.
     """
-    render = F.pandas_udf(lambda documents: pd.Series([_property_text(d) for d in documents], dtype=object), "string")
-    d = spread(boundary_files).select("boundary_id", "path", render(_stripped(F.col("geojson"))).alias("raw_text"))
+    text = property_text_of(_stripped(F.col("geojson")))
+    d = spread(boundary_files).select("boundary_id", "path", text.alias("raw_text"))
     return d.withColumn("text", F.lower("raw_text"))

@@ -68,3 +68,10 @@ def checkpointed(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def saved(df, name: str):
+    """Write ``df`` as Parquet in a fresh shared folder and read it back, so several readers share one computation."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
