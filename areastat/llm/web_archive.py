@@ -1,6 +1,7 @@
 """Web archives: a sharded WARC writer that gives the same files on every run, and a reader.
 
-Records are sorted by key and dealt to shards by their place in that order. A task
+Records are sorted by key and dealt to shards by their place in that order, for which their ids and digests are
+sorted first, so pages move once, straight to their shard. A task
 writes a shard as a series of files, each closed once it reaches a compressed size. Every
 record is a gzip member of its own, with new headers and digests. Files are written under
 temporary names and renamed when complete; only those in the manifest count, so what a
@@ -15,6 +16,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -23,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.llm.storage import numbered, ranked, saved
+from areastat.llm.storage import ranked
 from areastat.llm.words import text_bytes
 from areastat.sources.storage import new_work_dir, qualified
 from areastat.sources.tables import read_table
@@ -47,22 +49,26 @@ def write_archives(pages: DataFrame, folder: str, shard_records: int = 20_000, f
     ``least_shared`` bytes or more, the first by ``page_id`` is stored and the others are revisits; rows without an id
     come last. Other columns are ignored.
     """
-    pages = numbered(pages.select("page_id", "url", "html"), "pages")
-    html = F.coalesce("doc.html", F.lit(""))
-    key = saved(pages.select("row", F.col("doc.page_id").alias("page_id"), F.octet_length(html).alias("bytes"),
-                             F.unhex(F.sha1(html.cast("binary"))).alias("digest")), "payloads")
-    order = F.struct(F.col("page_id").isNull(), "page_id", "row")
-    first = key.where(F.col("bytes") >= least_shared).groupBy("digest").agg(F.min(order).alias("first"))
-    place = ranked(key.select("row", "page_id"), "order", F.col("page_id").isNull(), "page_id", "row")
-    known = key.join(first, "digest", "left").select(
-        "row", "digest", F.when(F.col("first.row") != F.col("row"), F.struct("first.page_id")).alias("refers_to"))
-    records = (pages.join(known, "row").join(place.select("row", "rank"), "row")
-               .select(F.floor(F.col("rank") / shard_records).alias("shard"), "rank", "doc.*", "digest",
-                       F.col("refers_to").isNotNull().alias("again"), F.col("refers_to.page_id").alias("refers_to")))
     spark = pages.sparkSession
+    html = F.coalesce("html", F.lit(""))
+    # Text that sorts like the id, nulls last, and then the digest.
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-2 ** 63))), 16, "0")
+    place = F.concat(F.coalesce(number, F.lit("null")), F.sha1(html.cast("binary")))
+    keys = ranked(pages.select(place.alias("place"), "page_id", F.octet_length(html).alias("bytes")), "order", "place")
+    bounds = [r["place"] for r in keys.where((F.col("rank") > 0) & (F.col("rank") % shard_records == 0))
+              .select("place").orderBy("place").collect()]
+    digest = F.right("place", F.lit(40)).alias("digest")
+    equal = keys.where(F.col("bytes") >= least_shared).groupBy(digest).agg(
+        F.min(F.struct("place", "page_id")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    notes = keys.select("place", digest).distinct().join(equal, "digest").select("place", "first")
+    pages = pages.select(place.alias("place"), "page_id", "url", html.alias("html"))
+    shard = F.pandas_udf(lambda places: places.map(lambda p: bisect_right(bounds, p)).astype("int64"), "long")
+    # A note on its payload goes before the page itself.
+    records = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard("place"))
     folder = qualified(spark, folder)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = (records.repartition(tasks, "shard").sortWithinPartitions("shard", "rank")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(bounds) + 1)
+    written = (records.repartition(tasks, "shard").sortWithinPartitions("shard", "place", F.col("first").isNull(), "url")
+               .select("shard", "place", "first", "page_id", "url", "html")
                .mapInArrow(lambda batches: _written(batches, folder, file_bytes, date),
                            "file string, start long, length long, records long"))
     written.write.parquet(f"{folder}/manifest")
@@ -135,17 +141,24 @@ def _written(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, da
         return pa.RecordBatch.from_pydict({"file": [f"{folder}/{file.name}"] * len(start), "start": start,
                                            "length": length, "records": records})
 
+    noted, first, met = None, None, False       # the last note: for which place, the first page with that payload, and if it was used
     for batch in batches:
         data, bounds = text_bytes(batch.column("html"))
-        rows = zip(*(batch.column(c).to_pylist() for c in ("shard", "page_id", "url", "digest", "again", "refers_to")))
-        for i, (own, page_id, url, digest, again, refers_to) in enumerate(rows):
+        rows = zip(*(batch.column(c).to_pylist() for c in ("shard", "place", "first", "page_id", "url")))
+        for i, (own, place, note, page_id, url) in enumerate(rows):
+            if note:
+                noted, first, met = place, note, False
+                continue
+            again = place == noted and (met or first["place"] != place)
+            met = True
             if file and (own != shard or file.size >= file_bytes):
                 yield closed()
                 file = None
             if not file:
                 number = number + 1 if own == shard else 0
                 file, shard = _File(folder, f"pages-{own:07d}-{number:04d}.warc.gz"), own
-            record = _record(page_id, url, data[bounds[i]:bounds[i + 1]].tobytes(), digest, again, refers_to, date)
+            record = _record(page_id, url, data[bounds[i]:bounds[i + 1]].tobytes(), bytes.fromhex(place[-40:]), again,
+                             first["page_id"] if again else None, date)
             packer = zlib.compressobj(6, zlib.DEFLATED, 31)
             file.add(packer.compress(record) + packer.flush())
     if file:
