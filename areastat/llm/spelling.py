@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.llm.storage import saved
@@ -103,31 +103,36 @@ def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every edge says in two times 64 bits which hashes the ends of words beyond it have, so that most walks needn't go there.
     """
     paths = saved(words.where("word IS NOT NULL").select("word").mapInArrow(
-        _paths, "word string, back boolean, depth array<int>, node array<long>, next array<int>, rest array<short>"), "paths")
-    steps = paths.select("word", "back", F.col("rest").alias("rests"), F.inline(F.arrays_zip("depth", "node", "next", "rest")))
+        _paths, "word string, back boolean, depth array<int>, node array<long>, next array<int>"), "paths")
+    letters = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))
+    steps = paths.select(letters.alias("letters"), "back", F.inline(F.arrays_zip("depth", "node", "next"))).withColumn(
+        "rest", _rest("depth"))
     nodes = steps.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"),
                                       F.bit_or(F.expr("shiftleft(1L, rest & 63)")).alias("beyond"),
-                                      F.bit_or(F.expr("shiftleft(1L, CAST(rest DIV 64 AS int))")).alias("further"))
+                                      F.bit_or(F.expr("shiftleft(1L, rest >> 6)")).alias("further"))
     # Words part or end at a node; what lies between two nodes is one edge.
-    kept = steps.join(nodes.where("low < 0 OR low < high").drop("low", "high"), "node")
-    following = F.lead(F.struct("depth", "node", "beyond", "further")).over(Window.partitionBy("word", "back").orderBy("depth"))
-    letters = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))
-    passed = saved(kept.select(letters.alias("letters"), "back", "rests", F.col("depth").alias("read"), "node",
+    kept = steps.drop("next", "rest").join(nodes.where("low < 0 OR low < high").drop("low", "high"), "node")
+    following = F.lead(F.struct("depth", "node", "beyond", "further")).over(Window.partitionBy("letters", "back").orderBy("depth"))
+    passed = saved(kept.select("letters", "back", F.col("depth").alias("read"), "node",
                                following.alias("stop")), "trie-paths")
     edge = F.struct(F.expr("substring(letters, read + 1, stop.depth - read)").alias("label"), "stop.node", "stop.beyond", "stop.further")
     return passed, saved(passed.where("stop IS NOT NULL").groupBy("node").agg(F.collect_set(edge).alias("edges")), "trie")
 
 
+def _rest(read: str) -> Column:
+    """Twelve bits for the letters that follow the first ``read`` ones."""
+    return F.expr(f"CAST(xxhash64(substring(letters, {read} + 1, 32)) & 4095 AS int)")
+
+
 def _first_steps(passed: DataFrame, trie: DataFrame) -> DataFrame:
     """All walks after the edge on which a letter differs: ``letters`` of the word, ``read`` of them, and the ``node``."""
     begun = passed.where("read >= length(letters) DIV 2").drop("stop")
     # The edge's first letter replaces the word's next one (a smaller one, so each pair counts once), or stands before it.
-    edges = (begun.join(trie, "node").select("letters", "back", "rests", "read", F.explode("edges").alias("edge"))
-             .select("letters", "back", "rests", "read", "edge.*", F.explode(F.array(F.lit(1), F.lit(0))).alias("replaced"))
+    edges = (begun.join(trie, "node").select("letters", "back", "read", F.explode("edges").alias("edge"))
+             .select("letters", "back", "read", "edge.*", F.explode(F.array(F.lit(1), F.lit(0))).alias("replaced"))
              .withColumn("to", F.col("read") + F.length("label") + F.col("replaced") - 1)
-             .withColumn("rest", F.expr("get(rests, to - (length(letters) - 1) DIV 2)")))
-    return edges.where("""to <= length(letters)
-        AND beyond & shiftleft(1L, rest & 63) <> 0 AND further & shiftleft(1L, CAST(rest DIV 64 AS int)) <> 0
+             .where("to <= length(letters)").withColumn("rest", _rest("to")))
+    return edges.where("""beyond & shiftleft(1L, rest & 63) <> 0 AND further & shiftleft(1L, rest >> 6) <> 0
         AND substring(label, 2) = substring(letters, read + 1 + replaced, length(label) - 1)
         AND CASE replaced WHEN 1 THEN substring(label, 1, 1) > substring(letters, read + 1, 1)
                           ELSE substring(label, 1, 1) <> substring(letters, read + 1, 1) END""").select(
@@ -154,8 +159,7 @@ def _counted(batches: Iterator[pa.RecordBatch], letters: int) -> Iterator[pa.Rec
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's nodes from the end of its first half on, forwards and then backwards.
 
-    A node is a hash of the letters before it, ``next`` the letter after it (-1 at the word's end), and ``rest`` a
-    hash of twelve bits of all letters after it.
+    A node is a hash of the letters before it, and ``next`` the letter after it (-1 at the word's end).
     """
     for batch in batches:
         words = batch.column(0).to_pylist()
@@ -176,13 +180,11 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin, stop = np.repeat(start, steps), np.repeat(end, steps)
         letters = np.append(code.astype(np.int32), np.int32(-1))
         at, back_at = begin + depth, stop - depth
-        for back, node, rest, after in (
-                (False, ahead[at] - ahead[begin], behind[stop] - behind[at], letters[at]),
-                (True, behind[stop] - behind[back_at], ahead[back_at] - ahead[begin], letters[back_at - 1])):
+        for back, node, after in ((False, ahead[at] - ahead[begin], letters[at]),
+                                  (True, behind[stop] - behind[back_at], letters[back_at - 1])):
             node = mix(node * np.uint64(2) + np.uint64(back)) + depth.astype(np.uint64)
             after = np.where(at == stop, -1, after)
             lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x, kind)) for x, kind in (
-                (depth, pa.int32()), (node.view(np.int64), pa.int64()), (after, pa.int32()),
-                ((mix(rest) >> np.uint64(52)).astype(np.int16), pa.int16()))]
+                (depth, pa.int32()), (node.view(np.int64), pa.int64()), (after, pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.full(len(words), back)), *lists],
-                                             ["word", "back", "depth", "node", "next", "rest"])
+                                             ["word", "back", "depth", "node", "next"])
