@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from areastat.sources.tables import read_table
 
 SPACE = "▁"        # stands for a space in pieces
-_KNOWN = 1_000_000      # words, and pairs of pieces, remembered at a time
+_KNOWN = 300_000        # words, and pairs of pieces, that a worker remembers at a time
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
