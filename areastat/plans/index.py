@@ -109,6 +109,15 @@ def refresh_index(spark: SparkSession, info: DataFrame, location: str,
     return spark.read.parquet(path).select(*INDEX_COLUMNS)
 
 
+def refresh_variable_index(spark: SparkSession, data_dir: str, location: str | None = None,
+                           encoder_factory: Callable[[], object] = HashingEncoder) -> DataFrame:
+    """Bring the index saved for the earlier catalog, built first if there is none, up to the current catalog."""
+    location = location or storage.new_work_dir(spark, "variable_index")
+    if latest_complete(spark, location) is None:
+        save_version(spark, build_index(read_table(spark, data_dir, "info_columns_before"), encoder_factory), location)
+    return refresh_index(spark, read_table(spark, data_dir, "info_columns"), location, encoder_factory)
+
+
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding scaled to unit L2 length, with its norm."""
     e = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")

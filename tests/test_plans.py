@@ -32,3 +32,11 @@ def test_spatial_join_has_no_nested_loop(spark, sf01):
         p = plan_text(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
         assert "MapInArrow" in p or "PythonMapInArrow" in p
+
+
+def test_exact_shape_test_keeps_its_tasks(spark, sf01):
+    """Spark merges small partitions; the slow test of shapes must still run in many tasks."""
+    from pyspark.sql import functions as F
+    pairs = extracts.areas_touching(extracts.boundary_shapes(spark, sf01), extracts.read_layer(spark, sf01, "tract"), "tract")
+    tasks = pairs.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
