@@ -660,10 +660,13 @@ def answer_with_model(spark: SparkSession, data_dir: str, model_factory) -> Data
     """Answer every question with a caller's model for the intent and selection steps.
 
     Same flow as :func:`answer_recorded_questions`, with the model asked on the
-    executors instead of reading recorded replies.
+    executors instead of reading recorded replies. For 'intent' it gets the question; for 'selection' a JSON text with the question,
+    its intent, its table and all columns to choose from (see :func:`selection_requests`). Replies are saved, so each is asked for once.
     """
     q = first_deliveries(read_table(spark, data_dir, "questions"))
-    asked = q.select("question_id", "query")
-    replies = ask_model(asked, model_factory, "intent").unionByName(ask_model(asked, model_factory, "selection"))
-    plan = storage.checkpointed(plan_questions(spark, data_dir, q, parse_replies(replies)))
+    intents = storage.saved(ask_model(q.select("question_id", "query"), model_factory, "intent"), "intents")
+    requests = requests_for(q.select("question_id", "query"), parse_replies(intents), read_table(spark, data_dir, "info_columns"))
+    texts = requests.select("question_id", F.to_json(F.struct(*[c for c in requests.columns if c != "question_id"])).alias("query"))
+    selections = storage.saved(ask_model(texts, model_factory, "selection"), "selections")
+    plan = storage.checkpointed(plan_questions(spark, data_dir, q, parse_replies(intents.unionByName(selections))))
     return answer_long(spark, data_dir, plan)

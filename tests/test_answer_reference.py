@@ -177,7 +177,11 @@ def test_caller_model_drives_the_answer(spark, sf001):
         def reply(self, stage, texts):
             if stage == "intent":
                 return ['Sure! {"geo_level": "tract", "state": "texas"}' for _ in texts]
-            return ['```json\n{"selected_variables": ["total_pop: people", "nope"]}\n```' for _ in texts]
+            # chooses by what it is given: the first column of the routed table that counts people
+            asked = [json.loads(t) for t in texts]
+            names = [next(c["name"] for c in a["columns"] if c["name"].endswith("_pop")) for a in asked]
+            assert all(a["geo_level"] == "tract" and a["table_name"] == "censustract_2020_5yr" for a in asked)
+            return ['```json\n{"selected_variables": ["%s: people", "nope"]}\n```' % n for n in names]
 
     rows = Q.answer_with_model(spark, sf001, CannedModel)
     got = rows.select("table_name", "variable").distinct().collect()
