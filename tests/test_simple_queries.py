@@ -27,6 +27,14 @@ def test_select_measures(spark, folder, request):
     assert sorted(got, key=repr) == want
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_unplaceable_rows_are_set_aside(spark, folder, request, tmp_path):
+    found = measures.measure_key_check(spark, request.getfixturevalue(folder), str(tmp_path / "aside")).collect()
+    want = {(r["level"], r["geo_id"], r["problem"]): r["rows"] for r in found if r["problem"] != "repeated"}
+    aside = spark.read.parquet(str(tmp_path / "aside")).groupBy("level", "geo_id", "problem").count().collect()
+    assert want and {tuple(r)[:3]: r["count"] for r in aside} == want
+
+
 def test_search_catalog(spark, sf001):
     entries = catalog.catalog_entries(spark, sf001).collect()
     want = {r["entry_id"]: r["column_name"].endswith("_pop") for r in entries
