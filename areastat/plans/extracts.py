@@ -198,6 +198,8 @@ def write_collections(features: DataFrame, requests: DataFrame, key: str, metada
     :func:`collection_parts`): a header, one Feature a line and a footer. Lines are dealt to tasks by ranges, so a large collection is
     written by several tasks, as that many files, and none is gathered in one place.
     """
+    if storage.list_dirs(features.sparkSession, out_dir):
+        raise FileExistsError(f"{out_dir} already holds folders; collections go to a new or empty one")
     rows = storage.saved(features.select(key, F.monotonically_increasing_id().alias("_id"), "feature"), "features")
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("feature_count"), F.min("_id").alias("_first"))
     folder = F.concat(F.lit(f"{out_dir.rstrip('/')}/{key}="), F.col(key).cast("string"))
@@ -215,7 +217,7 @@ def write_collections(features: DataFrame, requests: DataFrame, key: str, metada
              .unionByName(line(heads, 2, F.lit(0).cast("long"), F.lit("]}"))))
     order = [key, "_part", "_id"]
     (lines.repartitionByRange(*order).sortWithinPartitions(*order).select(key, "value")
-     .write.partitionBy(key).text(out_dir))
+     .write.mode("append").partitionBy(key).text(out_dir))
     return heads
 
 
