@@ -286,7 +286,7 @@ def national_tracts(spark: SparkSession, data_dir: str, state_fips: str = "06",
     layer = read_layer(spark, data_dir, "tract").select(
         "geo_id", F.substring("geo_id", 1, 2).alias("state_fips"), "tract_geom")
     (layer.repartitionByRange("state_fips", "geo_id")
-     .write.mode("overwrite").partitionBy("state_fips").parquet(out_dir))
+     .write.partitionBy("state_fips").parquet(out_dir))
     return read_national_layer(spark, out_dir, state_fips).select("geo_id", "state_fips", "tract_geom")
 
 

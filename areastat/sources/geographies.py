@@ -54,7 +54,7 @@ def read_geographies(spark: SparkSession, data_dir: str, levels=("county", "trac
     return G.with_bbox(df, "polygons")
 
 
-def write_geographies(geos: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_geographies(geos: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the unified geography table partitioned by level and state_fips.
 
     Rows are dealt by ranges of state and key, so a large state is written by several tasks.
