@@ -2,21 +2,22 @@
 
 Two texts link when the Jaccard similarity of their sets of word n-grams reaches a
 limit. Similar sets differ in a limited number ``k`` of n-grams. The hash domain of
-the n-grams is cut into more than ``k`` partitions, so similar sets agree on whole
-partitions, and each partition's content is a signature. Sizes fall into bands of
+the n-grams is cut into ``k + 1`` groups of ``PARTS`` partitions. In over half of the groups
+similar sets differ in one partition at most, so they agree on one of the subsets that leave
+a partition out; the content of each such subset is a signature. Sizes fall into bands of
 ratio 1 / similarity, and a set signs for its own band and the next, so each similar
 pair meets in one band:
 
-* Similar sets agree on at least half of their partitions. Large sets have more than it takes,
-  so those signatures do that fall into a fixed share of all hashes. Even a pair just at the limit has ``SHARED`` of
-  them in common on average; that none is left has a chance below one in a million.
+* Large sets have more signatures than it takes, so those do that fall into a fixed share of
+  all hashes. Even a pair just at the limit has ``SHARED`` of them in common on average.
 * Each set may leave out its most frequent signatures (those of a passage that many texts quote).
-* Each set is first compared with the smallest one of its group, which joins families of copies. Then
-  sets that are still apart are compared: all pairs in groups of up to ``SMALL`` sets, and in
-  larger ones those that share one of their rarest n-grams, as similar sets must.
+* Each set is first compared with the smallest one of its group, which joins families of copies.
+  Groups whose sets are still apart are compared whole inside tasks, which return only the
+  links that join something.
+* Groups too large for a task are split by the rarest n-grams of their sets, of which similar sets
+  share one, and dealt to tasks in blocks.
 
-Bit sketches, whose distance never exceeds that of the sets, discard most pairs; the
-rest are compared exactly. Equal texts count once throughout.
+Equal texts count once throughout.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ from areastat.llm.storage import saved
 from areastat.llm.words import Words, distinct, mix, word_slices
 from areastat.sources.tables import read_table
 
-SMALL = 32
-PARTITIONS_PER_DIFFERENCE = 2
+PARTS = 4               # partitions of a group, one of which a signature leaves out
+AGREED = 1.6            # signatures of a group that sets just at the limit have in common, on average
 SHARED = 32             # signatures that similar sets have in common, on average
 SPARE = 4               # of these, how many a set may leave out
+CELL = 1 << 21          # n-grams that a task compares at once
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +63,15 @@ def one_per_group(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, key: str, text: str, words: int = 5,
-                          percent: int = 80) -> DataFrame:
+                          percent: int = 80, cell: int = CELL) -> DataFrame:
     """``(key, n_shingles, component_id)`` per row of ``documents``.
 
     ``n_shingles`` is the number of distinct n-grams of ``words`` words; a shorter
     text counts as one. ``component_id`` is the smallest key reachable over links.
     Texts without a word (null, empty, white space) have no n-gram and link with
     nothing. Rows that repeat a key are one node. Rows without a key get null.
-    ``key`` is an integer column; other columns are ignored.
+    ``key`` is an integer column; other columns are ignored. ``cell`` bounds the n-grams
+    that a task holds for comparison, beyond those of a single text.
     """
     documents = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     signed = saved(documents.mapInArrow(
@@ -85,10 +88,11 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, words: int
         .dropDuplicates(["set"]), "contents")
 
     links = saved(_similar(pairs, content, percent), "links")
-    groups = saved(components(links), "groups").withColumnRenamed("node", "set")
-    hot = members.where(F.col("size") > SMALL).select("set").distinct()
-    apart = _group_pairs(members, groups, percent).union(_rare_pairs(content.join(hot, "set"), groups, percent))
-    links = links.union(_similar(saved(_sketched(apart.distinct(), sets, percent), "apart"), content, percent))
+    apart = saved(_apart(members, components(links).withColumnRenamed("node", "set")), "apart")
+    large = apart.where(F.col("weight") > cell)
+    groups = apart.where(F.col("weight") <= cell).select("group", "set", "root", "weight").union(
+        _by_rare_grams(content, large.select("set", "root").distinct(), percent))
+    links = links.union(_compared(groups, content, percent, cell))
     joined = components(links).withColumnRenamed("node", "set").join(sets.select("set", "key"), "set")
     least = joined.groupBy("root").agg(F.min("key").alias("least"))
     roots = (sets.select("set", "key").join(joined.join(least, "root").select("set", "least"), "set", "left")
@@ -159,8 +163,8 @@ def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 def _signed(grams: np.ndarray, percent: int) -> Iterator:
     """For the set's own size band and the next: signatures it may leave out, and all signatures.
 
-    A set with too few filled partitions to be sure of sharing one also signs for its empty
-    ones; two such sets agree on one or the other.
+    Subsets of empty partitions only are signed by sets that can't be sure to share another
+    one; two such sets agree on one or the other.
     """
     ratio = 100 / percent
     n = len(grams)
@@ -169,18 +173,19 @@ def _signed(grams: np.ndarray, percent: int) -> Iterator:
     contents = mix(grams)
     for b in (band, band + 1):
         top = ratio ** (b + 1)
-        most = int(2 * top * share) + 1
-        count = most * PARTITIONS_PER_DIFFERENCE + 2
-        chance = SHARED / (count - most)
+        groups = int(2 * top * share) + 2
         differences = int((n + min(top, n * ratio)) * share + 1e-9)
-        part = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        part = (((grams >> np.uint64(32)) * np.uint64(groups * PARTS)) >> np.uint64(32)).astype(np.int64)
         start = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        filled, signs = part[start], np.add.reduceat(contents, start)
-        spare = len(start) - differences - 1
-        if spare < 0:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
-            filled, signs = np.r_[filled, empty], np.r_[signs, np.zeros(len(empty), np.uint64)]
-        signs = mix(signs + mix(filled + np.uint64(b << 32)))
+        content = np.zeros(groups * PARTS, np.uint64)
+        content[part[start]] = mix(np.add.reduceat(contents, start) + part[start].astype(np.uint64))
+        content = content.reshape(groups, PARTS)
+        filled = np.count_nonzero(content, axis=1)
+        left = content.sum(axis=1, keepdims=True) - content     # without one partition each
+        spare = int(np.count_nonzero(filled > 1)) - differences // 2 - 1
+        signs = mix(left + mix(np.arange(groups, dtype=np.uint64) + np.uint64(b << 32))[:, None])
+        signs = distinct((signs if spare < 0 else signs[left != 0]).ravel())
+        chance = SHARED / (AGREED * groups)
         if chance < 1:
             spare, signs = SPARE, signs[signs < np.uint64(chance * 2 ** 64)]
         yield max(spare, 0)
@@ -225,40 +230,81 @@ def _stars(members: DataFrame) -> DataFrame:
     return members.where("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
 
 
-def _group_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a signature of a small group and are still apart."""
-    small = (members.where(F.col("size") <= SMALL).join(groups, "set", "left")
-             .select("sign", F.col("set").alias("a"), "n", F.coalesce("root", "set").alias("r")))
-    other = small.select("sign", F.col("a").alias("b"), F.col("n").alias("m"), F.col("r").alias("root"))
-    return small.join(other, "sign").where(
-        f"a < b AND r <> root AND {percent} * greatest(n, m) <= 100 * least(n, m)").select("a", "b")
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(group, set, root, weight)`` of groups with sets that no link joins yet; equal groups are one."""
+    sign = Window.partitionBy("sign")
+    return (members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+            .select("set", "root", F.sum("n").over(sign).alias("weight"),
+                    F.bit_xor(F.xxhash64("set")).over(sign).alias("group"),
+                    (F.min("root").over(sign) < F.max("root").over(sign)).alias("apart"))
+            .where("apart").select("group", "set", "root", "weight").distinct())
 
 
-def _rare_pairs(content: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share one of their rarest n-grams.
+def _by_rare_grams(content: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(group, set, root, weight)``: sets in groups that share one of their rarest n-grams.
 
-    Similar sets of sizes a <= b share at least 2p / (1 + p) * a of their members, and p * b,
-    so their rarest common member stands among the first few of either, rarest first, and enough
-    members follow it in both.
+    Similar sets share at least p of the larger one's members, so their rarest common member
+    stands among the first 1 - p of either, rarest first.
     """
-    grams = content.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
+    grams = content.join(sets, "set").select(
+        "set", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
     rare = Window.partitionBy("set").orderBy("size", "gram")
     # N-grams of one set alone come first in its order; they join nothing.
-    ranked = (grams.join(counts, "gram")
-              .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("set")))
-              .withColumn("rank", F.row_number().over(rare) + F.col("alone"))
-              .where(f"rank <= n - ceil(n * {percent} / 100) + 1")
-              .join(groups, "set", "left")
-              .select("gram", "set", "n", "rank", F.coalesce("root", "set").alias("root")))
-    ranked = saved(ranked, "rare")
-    a = ranked.where(f"rank <= n - ceil(n * {2 * percent} / {100 + percent}) + 1").select(
-        "gram", F.col("set").alias("a"), "n", F.col("root").alias("r"), F.col("rank").alias("i"))
-    b = ranked.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), "root", F.col("rank").alias("j"))
-    return (a.join(b, "gram").where(
-        f"r <> root AND n <= m AND {percent} * m <= 100 * n "
-        f"AND {100 + percent} * (least(n - i, m - j) + 1) >= {percent} * (n + m)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    first = (grams.join(counts, "gram")
+             .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("set")))
+             .withColumn("rank", F.row_number().over(rare) + F.col("alone"))
+             .where(f"rank <= n - ceil(n * {percent} / 100) + 1").withColumnRenamed("gram", "sign"))
+    return _apart(first.select("sign", "set", "n"), sets)
+
+
+def _compared(groups: DataFrame, content: DataFrame, percent: int, cell: int) -> DataFrame:
+    """Links ``(a, b)`` that join what is apart in each group.
+
+    A group heavier than ``cell`` is dealt to blocks by set, and each two blocks meet in a task.
+    """
+    blocks = F.when(F.col("weight") <= cell, 1).otherwise(F.ceil(2 * F.col("weight") / cell))
+    own, other = F.col("own"), F.col("other")
+    dealt = (groups.withColumn("own", F.pmod(F.xxhash64("set"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .where((own != other) | (blocks == 1))
+             .select("group", F.least(own, other).alias("x"), F.greatest(own, other).alias("y"), "set", "root"))
+    return (dealt.join(content, "set").groupBy("group", "x", "y")
+            .applyInArrow(lambda rows: _joining(rows, percent), "a long, b long"))
+
+
+def _joining(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between similar sets of different roots, as many as it takes to join them."""
+    names, roots = (rows[c].to_numpy() for c in ("set", "root"))
+    shingles = rows["shingles"].combine_chunks()
+    sizes = shingles.value_lengths().to_numpy()
+    grams = shingles.flatten().to_numpy()
+    live = np.arange(len(names))
+    while True:     # sets that have too little in common with all others together drop out
+        values, ids, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        starts = np.r_[0, np.cumsum(sizes[live])[:-1]]
+        near = 100 * np.add.reduceat(counts[ids] > 1, starts, dtype=np.int64) >= percent * sizes[live]
+        if near.all() or np.count_nonzero(near) < 2:
+            break
+        grams, live = grams[np.repeat(near, sizes[live])], live[near]
+    links = []
+    if np.count_nonzero(near) > 1:
+        n, (_, roots, members) = sizes[live], np.unique(roots[live], return_inverse=True, return_counts=True)
+        main = members.argmax()     # its sets are joined already; each other one is compared with all
+        mark = np.zeros(len(values), bool)
+        for i in np.flatnonzero(roots != main):
+            if roots[i] == main:
+                continue
+            own = ids[starts[i]:starts[i] + n[i]]
+            mark[own] = True
+            both = np.add.reduceat(mark[ids], starts, dtype=np.int64)
+            mark[own] = False
+            for j in np.flatnonzero((100 * both >= percent * (n + n[i] - both)) & (roots != roots[i])):
+                if roots[j] != roots[i]:
+                    links.append((names[live[i]], names[live[j]]))
+                    gone, stays = (roots[i], roots[j]) if roots[j] == main else (roots[j], roots[i])
+                    roots[roots == gone] = stays
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from areastat.llm import ngram_join
 
 from .conftest import WORD
@@ -68,8 +70,23 @@ def test_large_family_and_common_passage(spark):
         copy[rng.randrange(120)] = f"x{i}"
         rows.append((i, " ".join(copy)))
         rows.append((1000 + i, " ".join(prose(60) + passage)))
-    assert found(ngram_join.near_duplicate_groups(
-        spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")) == groups(rows)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for cell in (ngram_join.CELL, 2_000):       # groups compared whole, and split into blocks
+        assert found(ngram_join.near_duplicate_groups(documents, "doc_id", "text", cell=cell)) == groups(rows)
+
+
+def test_similar_sets_share_signatures():
+    """Sets just at the limit agree on more signatures than either may leave out."""
+    rng = np.random.default_rng(3)
+    for n in [*range(5, 60), *range(60, 2000, 40)]:
+        for _ in range(20):
+            a = rng.integers(0, 2 ** 64, n, np.uint64)
+            gone = n // 9       # of either, so that 4/5 of all are common
+            b = np.r_[a[gone:], rng.integers(0, 2 ** 64, gone if n % 2 else 0, np.uint64)]
+            (x, low, y, high), (z, low_b, w, high_b) = (list(ngram_join._signed(np.sort(s), 80)) for s in (a, b))
+            common = max(((len(np.intersect1d(s, t)), max(u, v)) for s, u in ((low, x), (high, y))
+                          for t, v in ((low_b, z), (high_b, w))), key=lambda c: c[0] - c[1])
+            assert common[0] > common[1]
 
 
 def test_one_of_each_group_stays(documents):
