@@ -168,3 +168,30 @@ def test_ingested_geographies_give_the_same_extract(spark, sf001):
     fa = sorted(map(tuple, X.filter_boundary(spark, sf001).collect()))
     fb = sorted(map(tuple, X.filter_boundary(spark, sf001, geographies=out).collect()))
     assert fa == fb
+
+
+def _shuffled(plan) -> int:
+    """Bytes that the shuffles of an executed plan wrote, before compression."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_shapes_are_not_shuffled_once_per_pair(spark):
+    """120 detailed circles around one place, against 120 others: 14,400 pairs, but only 240 shapes to move."""
+    turn = np.linspace(0, 2 * np.pi, 200)
+    def circles(key, n):
+        rows = []
+        for i in range(n):
+            x, y = i / 1000 + np.cos(turn), np.sin(turn)
+            wkt = "POLYGON((" + ", ".join(f"{a:.6f} {b:.6f}" for a, b in zip(x, y)) + "))"
+            rows.append((i, wkt, float(x.min()), float(y.min()), float(x.max()), float(y.max())))
+        return spark.createDataFrame(rows, f"{key} long, {key}_wkt string, xmin double, ymin double, xmax double, ymax double")
+    pairs = S.intersecting_pairs(circles("a", 120), circles("b", 120), "a", "b", "a_wkt", "b_wkt")
+    assert len(pairs.collect()) == 120 * 120
+    assert 0 < _shuffled(pairs._jdf.queryExecution().executedPlan()) < 14_400 * 2_000
