@@ -93,3 +93,15 @@ def test_selection_requests(spark, sf001):
     parsed = {r["question_id"]: r for r in Q.parsed_latest(spark, sf001).where("stage = 'intent'").collect()}
     for i, row in rows.items():
         assert row["topics"] == (parsed[i]["topics"] if i in parsed else ["demographics"])
+
+
+def test_questions_about_the_same_areas_are_one_set(spark):
+    from areastat.plans import questions
+
+    rows = [(3, "county", "c", ["a", "b"], None, "texas"), (1, "county", "c", ["b", "d"], None, "texas"),
+            (2, "county", "c", ["a"], "x", "texas"), (5, "county", "c", ["a"], "x", "ohio"), (4, "tract", "t", ["a"], None, None)]
+    plan = spark.createDataFrame(
+        rows, "question_id long, level string, table_name string, variables array<string>, boundary_id string, state string")
+    sets, members = questions.area_sets(plan)
+    assert {r["question_id"]: sorted(r["variables"]) for r in sets.collect()} == {1: ["a", "b", "d"], 2: ["a"], 4: ["a"]}
+    assert dict(map(tuple, members.select("question_id", "_set").collect())) == {1: 1, 3: 1, 2: 2, 5: 2, 4: 4}
