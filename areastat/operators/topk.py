@@ -40,11 +40,11 @@ def usable_vectors(vecs: DataFrame, id_col: str = "vec_id", vec_col: str = "embe
     return d.join(F.broadcast(mode), "_len", "left_semi").select("id", "v")
 
 
-def _local_topk(k: int, chunk: int = 1024):
+def _local_topk(k: int, scores: int = 1 << 21):
     """Per (query block, candidate block) group: the k best candidates of each query.
 
-    Queries are scored in chunks of ``chunk`` rows, so memory stays at
-    chunk x candidates doubles however large the blocks are.
+    Queries are scored in chunks that make about ``scores`` scores each, so memory does not grow with
+    the product of the blocks.
     """
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -55,6 +55,7 @@ def _local_topk(k: int, chunk: int = 1024):
         c = np.stack(right["cv"].to_numpy()).astype(np.float64)
         c /= np.linalg.norm(c, axis=1, keepdims=True)
         kk = min(k, len(cid))
+        chunk = max(1, scores // len(cid))
         out_q, out_c, out_s = [], [], []
         qv = left["v"].to_numpy()
         for start in range(0, len(qid_all), chunk):

@@ -91,3 +91,21 @@ def test_normalize_odd_vectors(spark):
     assert got[2] == ([0.0, 0.0], 0.0)
     assert got[3] == (None, None) and got[5] == (None, None)
     assert got[4] == ([], 0.0)
+
+
+def test_block_scores_need_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from areastat.operators import topk
+
+    vecs = np.random.default_rng(1).normal(size=(16384, 8))
+    left = pd.DataFrame({"id": np.arange(1024), "v": list(vecs[:1024])})
+    right = pd.DataFrame({"cid": np.arange(16384), "cv": list(vecs)})
+    tracemalloc.start()
+    found = topk._local_topk(5)(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * 1024 and peak < 60e6
