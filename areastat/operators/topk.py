@@ -143,9 +143,11 @@ def _nearest(bc, p: int):
             return pd.Series([], dtype=object)
         x = np.stack(s.to_numpy()).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        d = x @ bc.value.T
-        idx = np.argsort(-d, axis=1)[:, :p]
-        return pd.Series([r.astype(np.int32) for r in idx])
+        order = []
+        for start in range(0, len(x), 512):     # a few MB of scores at once, not a batch's
+            idx = np.argsort(-(x[start:start + 512] @ bc.value.T), axis=1)[:, :p]
+            order += list(idx.astype(np.int32))
+        return pd.Series(order)
     return nearest
 
 
