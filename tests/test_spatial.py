@@ -182,16 +182,35 @@ def _shuffled(plan) -> int:
     return own + sum(_shuffled(children.apply(i)) for i in range(children.size()))
 
 
+def _circles(spark, key, n):
+    """``n`` detailed circles around one place, with their boxes."""
+    turn = np.linspace(0, 2 * np.pi, 200)
+    rows = []
+    for i in range(n):
+        x, y = i / 1000 + np.cos(turn), np.sin(turn)
+        wkt = "POLYGON((" + ", ".join(f"{a:.6f} {b:.6f}" for a, b in zip(x, y)) + "))"
+        rows.append((i, wkt, float(x.min()), float(y.min()), float(x.max()), float(y.max())))
+    return spark.createDataFrame(rows, f"{key} long, {key}_wkt string, xmin double, ymin double, xmax double, ymax double")
+
+
 def test_shapes_are_not_shuffled_once_per_pair(spark):
     """120 detailed circles around one place, against 120 others: 14,400 pairs, but only 240 shapes to move."""
-    turn = np.linspace(0, 2 * np.pi, 200)
-    def circles(key, n):
-        rows = []
-        for i in range(n):
-            x, y = i / 1000 + np.cos(turn), np.sin(turn)
-            wkt = "POLYGON((" + ", ".join(f"{a:.6f} {b:.6f}" for a, b in zip(x, y)) + "))"
-            rows.append((i, wkt, float(x.min()), float(y.min()), float(x.max()), float(y.max())))
-        return spark.createDataFrame(rows, f"{key} long, {key}_wkt string, xmin double, ymin double, xmax double, ymax double")
-    pairs = S.intersecting_pairs(circles("a", 120), circles("b", 120), "a", "b", "a_wkt", "b_wkt")
+    pairs = S.intersecting_pairs(_circles(spark, "a", 120), _circles(spark, "b", 120), "a", "b", "a_wkt", "b_wkt")
     assert len(pairs.collect()) == 120 * 120
     assert 0 < _shuffled(pairs._jdf.queryExecution().executedPlan()) < 14_400 * 2_000
+
+
+def test_kept_shapes_are_shuffled_once(spark):
+    """Shapes in the result, and measures that repeat, cost no further shuffle of the shapes' text."""
+    areas = _circles(spark, "b", 300)
+    text = areas.agg(F.sum(F.length("b_wkt"))).first()[0]
+    measures = spark.createDataFrame([(i, 10 * i + k) for i in range(299) for k in range(1 + i % 2)], "b long, people long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = S.intersecting_pairs(_circles(spark, "a", 3), areas, "a", "b", "a_wkt", "b_wkt", right_keep=["b_wkt"])
+        assert len(rows.collect()) == 900
+        assert text < _shuffled(rows._jdf.queryExecution().executedPlan()) < 1.5 * text
+        rows = S.intersecting_pairs(_circles(spark, "a", 3), areas, "a", "b", "a_wkt", "b_wkt", details=measures)
+        assert sorted((r["b"], r["people"]) for r in rows.where("a = 1").collect()) == sorted(map(tuple, measures.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
