@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from areastat.plans import extracts as X
 from areastat.plans import questions as Q
+from test_spatial import _shuffled
 
 
 def collection(path):
@@ -105,3 +106,23 @@ def test_questions_about_the_same_areas_are_one_set(spark):
     sets, members = questions.area_sets(plan)
     assert {r["question_id"]: sorted(r["variables"]) for r in sets.collect()} == {1: ["a", "b", "d"], 2: ["a"], 4: ["a"]}
     assert dict(map(tuple, members.select("question_id", "_set").collect())) == {1: 1, 3: 1, 2: 2, 5: 2, 4: 4}
+
+
+def test_answers_are_not_shuffled(spark, sf01):
+    """Questions about one boundary are shuffled with its shape, not once for each area that it touches."""
+    most = X.extract_measures(spark, sf01).groupBy("boundary_id").count().orderBy(F.desc("count")).first()
+    assert most["count"] > 10
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = []
+        for n in (1, 2000):
+            plan = spark.range(n).select(
+                F.col("id").alias("question_id"), F.lit("tract").alias("level"), F.lit("t").alias("table_name"),
+                F.array(F.lit("total_pop")).alias("variables"), F.lit(most["boundary_id"]).alias("boundary_id"),
+                F.lit(None).cast("string").alias("state"))
+            rows = Q.chosen_measures(spark, sf01, plan).select("question_id", "geo_id")
+            assert len(rows.collect()) == n * most["count"]
+            moved.append(_shuffled(rows._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved[1] - moved[0] < 2000 * 1000
