@@ -91,3 +91,21 @@ def test_answer_stream_restart_equals_batch(spark, sf001):
     key = F.coalesce(F.col("value"), F.lit(-1.0))
     assert sorted(map(tuple, out.withColumn("value", key).collect())) == \
         sorted(map(tuple, want.withColumn("value", key).collect()))
+
+
+def test_current_answers_are_read_without_a_shuffle(spark):
+    """Of 20,000 questions one was answered again: its first answer is gone, and the others stay where they are."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch, questions in ((0, spark.range(20_000)), (1, spark.range(7, 8))):
+        rows = questions.select(F.col("id").alias("question_id"), F.lit(batch).alias("batch_id"))
+        rows.write.parquet(f"{out}/versions/batch_id={batch}")
+        rows.selectExpr("question_id", "'t' AS table_name", "'g' AS geo_id", "'v' AS variable", f"{batch}D AS value", "batch_id").write.parquet(
+            f"{out}/answers/batch_id={batch}")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        answers = S.answers_from(spark, out)
+        assert answers.count() == 20_000
+        assert [r["value"] for r in answers.where("question_id IN (6, 7)").orderBy("question_id").collect()] == [0.0, 1.0]
+        assert "SortMergeJoin" not in answers._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
