@@ -126,3 +126,25 @@ def test_answers_are_not_shuffled(spark, sf01):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert moved[1] - moved[0] < 2000 * 1000
+
+
+def test_shapes_are_not_shuffled_for_each_answer(spark, sf01):
+    """An area's shape joins its measures before questions do."""
+    shapes = {r["geo_id"]: r["tract_geom"] for r in X.read_layer(spark, sf01, "tract").where("geo_id LIKE '06%'").collect()}
+    assert len(shapes) > 10
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = []
+        for n in (1, 200):
+            plan = spark.range(n).select(
+                F.col("id").alias("question_id"), F.lit("tract").alias("level"), F.lit("t").alias("table_name"),
+                F.array(F.lit("total_pop")).alias("variables"), F.lit(None).cast("string").alias("boundary_id"),
+                F.lit("california").alias("state"))
+            rows = Q.answer_long(spark, sf01, plan, shapes=True)
+            found = rows.collect()
+            assert len({(r["question_id"], r["geo_id"]) for r in found}) >= 10 * n
+            assert all(r["geometry_wkt"] == shapes.get(r["geo_id"]) for r in found)
+            moved.append(_shuffled(rows._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved[1] - moved[0] < 200 * 1000
