@@ -17,9 +17,11 @@ met, so the loss of recall is measured, not guessed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,38 +52,56 @@ def _local_topk(k: int, scores: int = 1 << 21):
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "neighbor_id": [], "score": []})
         # columns by name: (id, v) on the query side, (cid, cv) on the candidate side
-        qid_all = left["id"].to_numpy(dtype=np.int64)
-        cid = right["cid"].to_numpy(dtype=np.int64)
-        c = np.stack(right["cv"].to_numpy()).astype(np.float64)
-        c /= np.linalg.norm(c, axis=1, keepdims=True)
-        kk = min(k, len(cid))
-        chunk = max(1, scores // len(cid))
-        out_q, out_c, out_s = [], [], []
-        qv = left["v"].to_numpy()
-        for start in range(0, len(qid_all), chunk):
-            qid = qid_all[start:start + chunk]
-            q = np.stack(qv[start:start + chunk]).astype(np.float64)
-            q /= np.linalg.norm(q, axis=1, keepdims=True)
-            s = q @ c.T
-            s[qid[:, None] == cid[None, :]] = -np.inf
-            for i in range(len(qid)):
-                row = s[i]
-                if kk < len(cid):
-                    part = np.argpartition(-row, kk - 1)[:kk]
-                    # widen to every candidate tied with the k-th score, then order exactly
-                    part = np.nonzero(row >= row[part].min())[0]
-                else:
-                    part = np.arange(len(cid))
-                part = part[np.isfinite(row[part])]
-                sel = part[np.lexsort((cid[part], -row[part]))[:kk]]
-                out_q.append(np.full(len(sel), qid[i]))
-                out_c.append(cid[sel])
-                out_s.append(row[sel])
-        return pd.DataFrame({
-            "query_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_c), "score": np.concatenate(out_s)})
+        queries = left["v"].to_numpy()
+        return pd.DataFrame(_best(left["id"].to_numpy(dtype=np.int64), lambda start, end: np.stack(queries[start:end]),
+                                  right["cid"].to_numpy(dtype=np.int64), np.stack(right["cv"].to_numpy()), k, scores))
     return run
 
 
+def _local_topk_arrow(k: int, scores: int = 1 << 20):
+    """As :func:`_local_topk`, on Arrow tables: vectors are read where they lie, with no Python object for each."""
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return pa.table({"query_id": pa.array([], pa.int64()), "neighbor_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        queries = left["v"]
+        return pa.table(_best(left["id"].to_numpy(), lambda start, end: matrix(queries[start:end]),
+                              right["cid"].to_numpy(), matrix(right["cv"]), k, scores))
+    return run
+
+
+def _best(qid_all: np.ndarray, queries: Callable[[int, int], np.ndarray], cid: np.ndarray, candidates: np.ndarray,
+          k: int, scores: int) -> dict[str, np.ndarray]:
+    """The k best candidates of each query; ``queries`` gives the vectors from one place to another."""
+    c = candidates.astype(np.float64)
+    c /= np.linalg.norm(c, axis=1, keepdims=True)
+    kk = min(k, len(cid))
+    chunk = max(1, scores // len(cid))
+    out_q, out_c, out_s = [], [], []
+    for start in range(0, len(qid_all), chunk):
+        qid = qid_all[start:start + chunk]
+        q = queries(start, start + len(qid)).astype(np.float64)
+        q /= np.linalg.norm(q, axis=1, keepdims=True)
+        s = q @ c.T
+        s[qid[:, None] == cid[None, :]] = -np.inf
+        for i in range(len(qid)):
+            row = s[i]
+            if kk < len(cid):
+                part = np.argpartition(-row, kk - 1)[:kk]
+                # widen to every candidate tied with the k-th score, then order exactly
+                part = np.nonzero(row >= row[part].min())[0]
+            else:
+                part = np.arange(len(cid))
+            part = part[np.isfinite(row[part])]
+            sel = part[np.lexsort((cid[part], -row[part]))[:kk]]
+            out_q.append(np.full(len(sel), qid[i]))
+            out_c.append(cid[sel])
+            out_s.append(row[sel])
+    return {"query_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_c), "score": np.concatenate(out_s)}
+
+
 def _rank(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -275,5 +295,5 @@ def cross_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_row
                   F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long"))).alias("cb"), "id", "v")
     cx = c.select(F.pmod(F.xxhash64("cid"), F.lit(cb)).alias("cb"),
                   F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))).alias("qb"), "cid", "cv")
-    cands = qx.groupBy("qb", "cb").cogroup(cx.groupBy("qb", "cb")).applyInPandas(_local_topk(k), RESULT_SCHEMA)
+    cands = qx.groupBy("qb", "cb").cogroup(cx.groupBy("qb", "cb")).applyInArrow(_local_topk_arrow(k), RESULT_SCHEMA)
     return _rank(cands, k)

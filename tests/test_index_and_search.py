@@ -109,3 +109,20 @@ def test_block_scores_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 5 * 1024 and peak < 60e6
+
+
+def test_arrow_blocks_make_no_object_per_vector():
+    import tracemalloc
+
+    import pandas as pd
+    import pyarrow as pa
+
+    vecs = np.random.default_rng(2).normal(size=(8192, 16)).astype(np.float32)
+    column = pa.ListArray.from_arrays(np.arange(0, vecs.size + 1, 16, dtype=np.int32), vecs.ravel())
+    left, right = pa.table({"id": np.arange(512), "v": column[:512]}), pa.table({"cid": np.arange(8192), "cv": column})
+    tracemalloc.start()
+    found = topk._local_topk_arrow(5)(left, right).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+    pd.testing.assert_frame_equal(found, topk._local_topk(5)(left.to_pandas(), right.to_pandas()))
