@@ -15,8 +15,9 @@ pair meets in one band:
   sets that are still apart are compared: all pairs in groups of up to ``SMALL`` sets, and in
   larger ones those that share one of their rarest n-grams, as similar sets must.
 
-Bit sketches, whose distance never exceeds that of the sets, discard most pairs; the
-rest are compared exactly. Equal texts count once throughout.
+Bit sketches, whose distance never exceeds that of the sets, discard most pairs. A short one travels
+with each signature, so most pairs of unlike sets are never formed; a longer one is looked up for the
+others. The rest are compared exactly. Equal texts count once throughout.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ SMALL = 32
 PARTITIONS_PER_DIFFERENCE = 2
 SHARED = 32             # signatures that similar sets have in common, on average
 SPARE = 4               # of these, how many a set may leave out
+BRIEF = 4               # 64-bit numbers in a short sketch
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +75,12 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, words: int
     documents = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     signed = saved(documents.mapInArrow(
         lambda batches: _signatures(batches, words, percent),
-        "key long, n_shingles long, set long, sketch binary, "
+        "key long, n_shingles long, set long, sketch binary, brief array<long>, "
         "low_spare int, low array<long>, high_spare int, high array<long>"), "shingles")
     sets = signed.where("set IS NOT NULL AND key IS NOT NULL").groupBy("set").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    members = _members(signed)
+        F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
+        F.first("brief", ignorenulls=True).alias("brief"))
+    members = _members(signed, sets.select("set", "brief"), percent)
     pairs = saved(_sketched(_stars(members), sets, percent), "pairs")
     shared = members.select("set").distinct()
     content = saved(documents.join(shared.join(sets, "set").select("key").distinct(), "key").mapInArrow(
@@ -86,9 +89,9 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, words: int
 
     links = saved(_similar(pairs, content, percent), "links")
     groups = saved(components(links), "groups").withColumnRenamed("node", "set")
-    hot = members.where(F.col("size") > SMALL).select("set").distinct()
-    apart = _group_pairs(members, groups, percent).union(_rare_pairs(content.join(hot, "set"), groups, percent))
-    links = links.union(_similar(saved(_sketched(apart.distinct(), sets, percent), "apart"), content, percent))
+    hot = members.where(F.col("size") > SMALL).select("set", "brief").distinct()
+    apart = _group_pairs(members, groups, percent).union(_rare_pairs(content, hot, groups, percent))
+    links = groups.union(_similar(saved(_sketched(apart.distinct(), sets, percent), "apart"), content, percent))
     joined = components(links).withColumnRenamed("node", "set").join(sets.select("set", "key"), "set")
     least = joined.groupBy("root").agg(F.min("key").alias("least"))
     roots = (sets.select("set", "key").join(joined.join(least, "root").select("set", "least"), "set", "left")
@@ -135,17 +138,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
         for i, grams in _sets(batch.column(1), words):
             key = _set_key(grams)
             if key in seen:     # its signatures are there
-                rows[i] = (len(grams), key, None, None, None, None, None)
+                rows[i] = (len(grams), key, None, None, None, None, None, None)
             else:
                 seen.add(key)
-                rows[i] = (len(grams), key, _sketch(grams), *_signed(grams, percent))
-        blank = (0, None, None, None, None, None, None)
-        columns = list(zip(*(r or blank for r in rows))) or [()] * 7
-        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.int32(),
-                 pa.list_(pa.int64()))
+                rows[i] = (len(grams), key, _sketch(grams), _brief(grams), *_signed(grams, percent))
+        blank = (0, None, None, None, None, None, None, None)
+        columns = list(zip(*(r or blank for r in rows))) or [()] * 8
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64()),
+                 pa.int32(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-            ["key", "n_shingles", "set", "sketch", "low_spare", "low", "high_spare", "high"])
+            ["key", "n_shingles", "set", "sketch", "brief", "low_spare", "low", "high_spare", "high"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -189,8 +192,15 @@ def _signed(grams: np.ndarray, percent: int) -> Iterator:
 
 def _sketch(grams: np.ndarray) -> bytes:
     """One bit for each of about as many classes as the set has members: the parity of its members there."""
-    bits = 1 << max(6, (len(grams) - 1).bit_length())
-    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+    return _parities(grams, 1 << max(6, (len(grams) - 1).bit_length())).tobytes()
+
+
+def _brief(grams: np.ndarray) -> np.ndarray:
+    return _parities(grams, 64 * BRIEF).view(np.int64)
+
+
+def _parities(grams: np.ndarray, bits: int) -> np.ndarray:
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
 
 
 def _sketch_distance(a: bytes, b: bytes) -> int:
@@ -204,8 +214,17 @@ def _sketch_distance(a: bytes, b: bytes) -> int:
 
 # Candidate pairs
 
-def _members(signed: DataFrame) -> DataFrame:
-    """``(sign, set, n, size, least)``: sets in groups of two or more that share a signature."""
+def _near(x: str, y: str, sizes: str, percent: int) -> str:
+    """Whether two short sketches allow the similarity of sets that have ``sizes`` members together."""
+    far = " + ".join(f"bit_count({x}[{i}] ^ {y}[{i}])" for i in range(BRIEF))
+    return f"{100 + percent} * ({far}) <= {100 - percent} * ({sizes})"
+
+
+def _members(signed: DataFrame, briefs: DataFrame, percent: int) -> DataFrame:
+    """``(sign, set, n, brief, size, least)``: sets in groups of two or more that share a signature.
+
+    ``least`` is the smallest set of the group, or null where the short sketches tell that it is not similar.
+    """
     rows = signed.where("sketch IS NOT NULL")
     low, high = (rows.select(F.explode(c).alias("sign"), "set", F.col("n_shingles").cast("int").alias("n"),
                              F.col(f"{c}_spare").alias("spare"), F.lit(c == "high").alias("high"))
@@ -214,10 +233,12 @@ def _members(signed: DataFrame) -> DataFrame:
               .where("size > 1").distinct())
     frequent = Window.partitionBy("set", "high").orderBy(F.desc("size"), "sign")
     group = Window.partitionBy("sign")
-    return saved(shared.withColumn("rank", F.row_number().over(frequent)).where("rank > spare")
-                 .select("sign", "set", "n").distinct()
-                 .withColumn("size", F.count("*").over(group)).withColumn("least", F.min("set").over(group))
-                 .where("size > 1"), "signatures")
+    kept = (shared.join(briefs, "set").withColumn("rank", F.row_number().over(frequent)).where("rank > spare")
+            .select("sign", "set", "n", "brief")
+            .withColumn("size", F.count("*").over(group))
+            .withColumn("_least", F.min(F.struct("set", "n", "brief")).over(group)).where("size > 1"))
+    near = F.expr(_near("brief", "_least.brief", "n + _least.n", percent))
+    return saved(kept.select("sign", "set", "n", "brief", "size", F.when(near, F.col("_least.set")).alias("least")), "signatures")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -228,20 +249,21 @@ def _stars(members: DataFrame) -> DataFrame:
 def _group_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a signature of a small group and are still apart."""
     small = (members.where(F.col("size") <= SMALL).join(groups, "set", "left")
-             .select("sign", F.col("set").alias("a"), "n", F.coalesce("root", "set").alias("r")))
-    other = small.select("sign", F.col("a").alias("b"), F.col("n").alias("m"), F.col("r").alias("root"))
+             .select("sign", F.col("set").alias("a"), "n", F.col("brief").alias("x"), F.coalesce("root", "set").alias("r")))
+    other = small.select("sign", F.col("a").alias("b"), F.col("n").alias("m"), F.col("x").alias("y"), F.col("r").alias("root"))
     return small.join(other, "sign").where(
-        f"a < b AND r <> root AND {percent} * greatest(n, m) <= 100 * least(n, m)").select("a", "b")
+        f"a < b AND r <> root AND {percent} * greatest(n, m) <= 100 * least(n, m) AND {_near('x', 'y', 'n + m', percent)}"
+    ).select("a", "b")
 
 
-def _rare_pairs(content: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share one of their rarest n-grams.
+def _rare_pairs(content: DataFrame, hot: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``hot`` sets in different groups that share one of their rarest n-grams.
 
     Similar sets of sizes a <= b share at least 2p / (1 + p) * a of their members, and p * b,
     so their rarest common member stands among the first few of either, rarest first, and enough
     members follow it in both.
     """
-    grams = content.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
+    grams = content.join(hot.select("set"), "set").select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
     rare = Window.partitionBy("set").orderBy("size", "gram")
     # N-grams of one set alone come first in its order; they join nothing.
@@ -249,15 +271,17 @@ def _rare_pairs(content: DataFrame, groups: DataFrame, percent: int) -> DataFram
               .withColumn("alone", F.col("n") - F.count("*").over(Window.partitionBy("set")))
               .withColumn("rank", F.row_number().over(rare) + F.col("alone"))
               .where(f"rank <= n - ceil(n * {percent} / 100) + 1")
-              .join(groups, "set", "left")
-              .select("gram", "set", "n", "rank", F.coalesce("root", "set").alias("root")))
+              .join(groups, "set", "left").join(hot, "set")
+              .select("gram", "set", "n", "rank", "brief", F.coalesce("root", "set").alias("root")))
     ranked = saved(ranked, "rare")
     a = ranked.where(f"rank <= n - ceil(n * {2 * percent} / {100 + percent}) + 1").select(
-        "gram", F.col("set").alias("a"), "n", F.col("root").alias("r"), F.col("rank").alias("i"))
-    b = ranked.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), "root", F.col("rank").alias("j"))
+        "gram", F.col("set").alias("a"), "n", F.col("brief").alias("x"), F.col("root").alias("r"), F.col("rank").alias("i"))
+    b = ranked.select("gram", F.col("set").alias("b"), F.col("n").alias("m"), F.col("brief").alias("y"), "root",
+                      F.col("rank").alias("j"))
     return (a.join(b, "gram").where(
         f"r <> root AND n <= m AND {percent} * m <= 100 * n "
-        f"AND {100 + percent} * (least(n - i, m - j) + 1) >= {percent} * (n + m)")
+        f"AND {100 + percent} * (least(n - i, m - j) + 1) >= {percent} * (n + m) "
+        f"AND {_near('x', 'y', 'n + m', percent)}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

@@ -72,6 +72,19 @@ def test_large_family_and_common_passage(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")) == groups(rows)
 
 
+def test_unlike_texts_of_a_large_group_are_not_paired(spark, monkeypatch):
+    """Invented texts that share half of their words with all others, but link with none."""
+    rng = random.Random(3)
+    prose = lambda n: [str(rng.randint(0, 10 ** 9)) for _ in range(n)]
+    common = [prose(20) for _ in range(12)]
+    rows = [(i, " ".join(w for part in rng.sample(common, 6) for w in part + prose(12))) for i in range(200)]
+    paired, sketched = [], ngram_join._sketched
+    monkeypatch.setattr(ngram_join, "_sketched", lambda pairs, *rest: paired.append(pairs.count()) or sketched(pairs, *rest))
+    got = found(ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text"))
+    assert got == groups(rows)
+    assert sum(paired) < len(rows)
+
+
 def test_one_of_each_group_stays(documents):
     kept = ngram_join.one_per_group(documents)
     assert kept.columns == documents.columns
