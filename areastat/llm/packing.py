@@ -3,8 +3,10 @@
 The documents' tokens form one stream, which is cut into sequences. Cuts between
 documents are free; a cut at the end of a sentence costs something, one inside a long
 sentence more, and so does each token of padding. For every possible cut, the cheapest
-way there comes from the cuts at most one sequence before it. A monotone queue keeps
-them in order, so the time is in proportion to the number of possible cuts.
+way there comes from the cuts at most one sequence before it. Where all cuts together cost less
+than a sequence, the fewest sequences are the cheapest, so whole sequences of possible cuts are
+decided at once; else a monotone queue keeps them in order. Either way, the time is in proportion to
+the number of possible cuts.
 
 Each task packs the documents it reads, in their order, through a buffer of fixed size.
 """
@@ -66,6 +68,32 @@ def cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
 
     ``ends`` are the possible cuts, rising, no gap above ``length``; ``costs`` is what each costs beside padding.
     """
+    most = 2 * int(ends[-1]) // length + 2      # sequences; two in a row hold more than one's length
+    place, came = (_by_sequence if most * int(costs.max()) < length else _by_queue)(ends, costs, length)
+    chain, j = [], len(ends)
+    while j:
+        chain.append(int(place[j]))
+        j = came[j]
+    return chain[::-1]
+
+
+def _by_sequence(ends: np.ndarray, costs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cut's place and the number of the cut before it, for the cuts that one more sequence reaches at a time."""
+    place = np.r_[0, ends]
+    n, came = len(place), np.zeros(len(place), np.int64)
+    start, stop, best = 0, 1, np.zeros(1, np.int64)     # the cuts reached last, and what leads there costs
+    while stop < n:
+        reach = int(np.searchsorted(place, place[stop - 1] + length, "right"))
+        cheapest = np.minimum.accumulate((best * n - np.arange(start, stop))[::-1])[::-1]    # of equal ones, the last
+        chosen = cheapest[np.searchsorted(place[start:stop], place[stop:reach] - length)]
+        came[stop:reach] = -chosen % n
+        best = (chosen + came[stop:reach]) // n + costs[stop - 1:reach - 1]
+        start, stop = stop, reach
+    return place, came
+
+
+def _by_queue(ends: np.ndarray, costs: np.ndarray, length: int) -> tuple[list[int], list[int]]:
+    """The same, one cut at a time, for any costs."""
     best, place, came = [0], [0, *ends.tolist()], [0]
     queue: deque[tuple[int, int]] = deque([(0, 0)])     # (cost to a cut + its place, its number), rising
     for j, (end, cost) in enumerate(zip(ends.tolist(), costs.tolist()), 1):
@@ -78,11 +106,7 @@ def cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
         while queue and queue[-1][0] >= total + end:
             queue.pop()
         queue.append((total + end, j))
-    chain, j = [], len(ends)
-    while j:
-        chain.append(place[j])
-        j = came[j]
-    return chain[::-1]
+    return place, came
 
 
 class _Stream:

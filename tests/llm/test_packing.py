@@ -30,6 +30,23 @@ def test_cuts_are_cheapest():
         assert sum(length - n for n in sizes) + sum(cost[c] for c in chain) == cheapest(ends.tolist(), costs.tolist(), length)
 
 
+def test_low_costs_are_decided_by_whole_sequences(monkeypatch):
+    """The same cuts as one by one, also among equally cheap ones."""
+    rng, one_by_one, asked = random.Random(8), packing._by_queue, []
+    monkeypatch.setattr(packing, "_by_queue", lambda *x: asked.append(x) or one_by_one(*x))
+    for _ in range(100):
+        gaps = [rng.randint(1, 16) for _ in range(rng.randint(1, 400))]
+        ends, costs = np.cumsum(gaps), np.array([rng.choice([0, 8, 16]) for _ in gaps])
+        chain = packing.cuts(ends, costs, 700)
+        assert not asked
+        place, came = one_by_one(ends, costs, 700)
+        want, j = [], len(ends)
+        while j:
+            want.append(place[j])
+            j = came[j]
+        assert chain == want[::-1]
+
+
 @pytest.mark.parametrize("length", [4096, 100])
 def test_tokens_come_back(documents, odd_texts, length):
     from tokenizers import Tokenizer
